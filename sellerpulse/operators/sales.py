@@ -75,3 +75,21 @@ def seller_month_activity(sales: DataFrame) -> DataFrame:
             F.count_distinct("item_order_id").alias("orders"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+FILTER_STATUS_SQL = """SELECT order_id, order_status, order_approved_at
+FROM market_orders WHERE order_status = 'delivered'"""
+
+JOIN_ORDER_ITEMS_SQL = """SELECT o.order_id, o.order_approved_at, i.order_id AS item_order_id,
+       i.seller_id, i.product_id, i.price
+FROM market_orders o LEFT JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered'"""
+
+SELLER_MONTH_ACTIVITY_SQL = """SELECT i.seller_id, strftime(o.order_approved_at, '%Y-%m') AS month,
+       max(o.order_approved_at) AS last_sale_at, CAST(sum(i.price) AS DOUBLE) AS revenue,
+       count(i.order_id) AS item_rows, count(i.product_id) AS items_with_product,
+       count(DISTINCT i.order_id) AS orders
+FROM market_orders o LEFT JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered' AND o.order_approved_at IS NOT NULL
+GROUP BY 1, 2"""

@@ -66,3 +66,40 @@ def join_snapshot_windows(sales: DataFrame, months: DataFrame) -> DataFrame:
         .withColumn("in_observation", in_observation())
         .withColumn("in_outcome", in_outcome())
     )
+
+
+# Reference SQL (DuckDB) for the standard range of month-start snapshots.
+_SNAPS = """WITH snaps AS (
+  SELECT CAST(d AS TIMESTAMP) AS d
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2022-12-01', INTERVAL 1 MONTH)) AS d)
+)"""
+
+OBSERVATION_WINDOW_SQL = f"""{_SNAPS}
+SELECT strftime(s.d, '%Y-%m') AS snapshot_month, o.order_id, o.order_approved_at
+FROM snaps s JOIN market_orders o
+  ON o.order_approved_at BETWEEN s.d AND s.d + INTERVAL 6 MONTH
+WHERE o.order_status = 'delivered'"""
+
+OUTCOME_WINDOW_SQL = f"""{_SNAPS}
+SELECT strftime(s.d, '%Y-%m') AS snapshot_month, o.order_id, o.order_approved_at
+FROM snaps s JOIN market_orders o
+  ON o.order_approved_at BETWEEN s.d + INTERVAL 6 MONTH AND s.d + INTERVAL 9 MONTH
+WHERE o.order_status = 'delivered'"""
+
+JOIN_SNAPSHOT_WINDOWS_SQL = f"""{_SNAPS}
+SELECT strftime(s.d, '%Y-%m') AS snapshot_month, o.order_id, i.order_id AS item_order_id,
+       i.seller_id, i.product_id, i.price,
+       o.order_approved_at <= s.d + INTERVAL 6 MONTH AS in_observation,
+       o.order_approved_at >= s.d + INTERVAL 6 MONTH AS in_outcome
+FROM snaps s
+JOIN market_orders o ON o.order_approved_at BETWEEN s.d AND s.d + INTERVAL 9 MONTH
+LEFT JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered'"""
+
+ACTIVE_SELLERS_SQL = f"""{_SNAPS}
+SELECT DISTINCT strftime(s.d, '%Y-%m') AS snapshot_month, i.seller_id
+FROM snaps s
+JOIN market_orders o
+  ON o.order_approved_at BETWEEN s.d + INTERVAL 6 MONTH AND s.d + INTERVAL 9 MONTH
+JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered' AND i.seller_id IS NOT NULL"""

@@ -135,3 +135,67 @@ def max_month(df: DataFrame) -> str:
     if row is None or row[0] is None:
         raise ValueError("the ABT is empty")
     return row[0]
+
+
+# Reference SQL (DuckDB) for the standard range, written independently of the
+# plan above: one join per snapshot window and a correlated EXISTS for the
+# label, as a per-month SQL query would do it.
+SNAPSHOTS_CTE = """snaps AS (
+  SELECT CAST(d AS TIMESTAMP) AS d
+  FROM (SELECT unnest(generate_series(TIMESTAMP '{start}', TIMESTAMP '{end}', INTERVAL 1 MONTH)) AS d)
+)"""
+
+DELIVERED_SALES_CTE = """sales AS (
+  SELECT o.order_id, o.order_approved_at AS ts, i.order_id AS item_order_id,
+         i.seller_id, i.product_id, i.price
+  FROM market_orders o LEFT JOIN order_items i ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered'
+)"""
+
+SELLER_FEATURES_CTE = """feat AS (
+  SELECT strftime(s.d, '%Y-%m') AS snapshot_month, s.d, x.seller_id,
+         max(x.ts) AS last_sale_at, CAST(sum(x.price) AS DOUBLE) AS revenue,
+         count(DISTINCT x.item_order_id) AS order_count, count(x.product_id) AS item_count,
+         count(DISTINCT x.product_id) AS distinct_products
+  FROM snaps s JOIN sales x ON x.ts BETWEEN s.d AND s.d + INTERVAL 6 MONTH
+  GROUP BY 1, 2, 3
+)"""
+
+LABELLED_SELECT = """SELECT f.snapshot_month, f.seller_id, f.last_sale_at, f.revenue, f.order_count,
+       CASE WHEN f.order_count > 0 THEN f.revenue / f.order_count END AS avg_order_value,
+       f.item_count, f.distinct_products,
+       CASE WHEN f.item_count > 0 THEN f.revenue / f.item_count END AS avg_item_price,
+       CAST(CASE WHEN f.seller_id IS NOT NULL AND EXISTS (
+              SELECT 1 FROM sales y
+              WHERE y.seller_id = f.seller_id
+                AND y.ts BETWEEN f.d + INTERVAL 6 MONTH AND f.d + INTERVAL 9 MONTH)
+            THEN 0 ELSE 1 END AS INTEGER) AS churned
+FROM feat f"""
+
+
+def panel_sql(start: str = DEFAULT_START, end: str = DEFAULT_END) -> str:
+    """Features and label per snapshot and seller (no location), for month-start ranges."""
+    snaps = SNAPSHOTS_CTE.format(start=start, end=end)
+    return f"WITH {snaps},\n{DELIVERED_SALES_CTE},\n{SELLER_FEATURES_CTE}\n{LABELLED_SELECT}"
+
+
+def abt_sql(start: str = DEFAULT_START, end: str = DEFAULT_END) -> str:
+    """The ABT in table column order, for month-start ranges."""
+    return f"""SELECT p.snapshot_month, r.seller_city, r.seller_state, p.seller_id, p.last_sale_at,
+       p.revenue, p.order_count, p.avg_order_value, p.item_count, p.distinct_products,
+       p.avg_item_price, p.churned
+FROM ({panel_sql(start, end)}) p LEFT JOIN sellers r ON p.seller_id = r.seller_id"""
+
+
+ABT_SQL = abt_sql()
+STACK_SNAPSHOTS_SQL = abt_sql("2022-01-01", "2022-03-01")
+SINK_APPEND_SQL = f"{abt_sql('2022-01-01', '2022-01-01')}\nUNION ALL\n{abt_sql('2022-01-01', '2022-01-01')}"
+SELLER_FEATURES_SQL = f"""SELECT snapshot_month, seller_id, last_sale_at, revenue, order_count,
+       avg_order_value, item_count, distinct_products, avg_item_price
+FROM ({panel_sql()}) p"""
+CHURN_LABEL_SQL = f"SELECT snapshot_month, seller_id, churned FROM ({panel_sql()}) p"
+CHURN_SLICE_SQL = f"SELECT seller_id, churned FROM ({panel_sql('2022-01-01', '2022-01-01')}) p"
+JOIN_FUTURE_ACTIVITY_SQL = f"""WITH p AS ({panel_sql()})
+SELECT snapshot_month, seller_id, churned = 0 AS active_later FROM p"""
+JOIN_SELLER_LOCATION_SQL = f"""SELECT p.snapshot_month, p.seller_id, r.seller_city, r.seller_state
+FROM ({panel_sql()}) p LEFT JOIN sellers r ON p.seller_id = r.seller_id"""
