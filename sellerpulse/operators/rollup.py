@@ -177,92 +177,98 @@ def cell_sales(
 RANGE_KEYS = ["cell", "obs_first", "obs_last", "out_first", "out_last"]
 
 
-def seller_cells(sold: DataFrame) -> DataFrame:
-    """Totals per (seller, cell). An order lies in one cell, so distinct orders add up over cells."""
-    per_order = sold.groupBy("order_id", "seller_id", *RANGE_KEYS).agg(
-        F.max("ts").alias("ts"),
-        F.max(F.col("has_item").cast("int")).alias("has_item"),
-        F.sum(F.when(F.col("product_id").isNotNull(), F.col("item_rows"))).alias("product_rows"),
-        F.sum("priced_rows").alias("priced_rows"),
-        F.sum("price_total").alias("price_total"),
+def product_cells(sold: DataFrame) -> DataFrame:
+    """Totals per (seller, product, cell), each order credited to one of its product rows.
+
+    An order lies in one cell, so crediting each (order, seller) pair to a
+    single product row (the least product id) lets distinct orders add up
+    over products and cells. The window runs on the join's output, which is
+    already partitioned by order.
+    """
+    per_order = Window.partitionBy("order_id", "seller_id").orderBy(
+        F.col("product_id").asc_nulls_first()
+    )
+    credited = sold.withColumn(
+        "_order_credit",
+        F.when(F.col("has_item") & (F.row_number().over(per_order) == 1), 1).otherwise(0),
     )
-    return per_order.groupBy("seller_id", *RANGE_KEYS).agg(
+    return credited.groupBy("seller_id", "product_id", *RANGE_KEYS).agg(
         F.max("ts").alias("last_ts"),
-        F.sum("has_item").alias("orders"),
-        F.coalesce(F.sum("product_rows"), F.lit(0)).alias("product_rows"),
-        F.sum("priced_rows").alias("priced_rows"),
+        F.sum("_order_credit").alias("orders"),
+        F.coalesce(
+            F.sum(F.when(F.col("product_id").isNotNull(), F.col("item_rows"))), F.lit(0)
+        ).alias("product_rows"),
+        F.coalesce(F.sum("priced_rows"), F.lit(0)).alias("priced_rows"),
         F.sum("price_total").alias("price_total"),
     )
 
 
-def _delta_rows(df: DataFrame, at: str, sign: int, values: dict[str, object]) -> DataFrame:
-    cols = [F.col("seller_id"), F.col(at).alias("idx")]
-    for name, expr in values.items():
-        col = expr if not isinstance(expr, str) else F.col(expr)
-        cols.append((col * F.lit(sign)).alias(name) if sign != 1 else col.alias(name))
-    return df.select(*cols)
-
-
 DELTA_COLUMNS = ["present", "orders", "product_rows", "priced_rows", "price_total", "active", "products"]
+_DECIMAL = T.DecimalType(38, 2)
 
 
-def _typed(df: DataFrame, present: dict[str, object]) -> DataFrame:
-    """Select seller, idx, every delta column (0 when absent) and last_ts."""
-    decimal = T.DecimalType(38, 2)
-    cols = [F.col("seller_id"), F.col("idx").cast("int").alias("idx")]
+def _event(when, idx, **values) -> object:
+    """One change event (or NULL when `when` is false) for the sweep."""
+    fields = [idx.cast("int").alias("idx")]
     for name in DELTA_COLUMNS:
-        value = present.get(name)
-        kind = decimal if name == "price_total" else T.LongType()
-        cols.append((value if value is not None else F.lit(0)).cast(kind).alias(name))
-    last = present.get("last_ts")
-    cols.append((last if last is not None else F.lit(None)).cast("timestamp_ntz").alias("last_ts"))
-    return df.select(*cols)
-
-
-def sweep_events(cells_df: DataFrame, products_df: DataFrame) -> DataFrame:
-    """All change events: per seller and snapshot index, what enters or leaves the windows."""
-    obs = cells_df.where(F.col("obs_first").isNotNull())
-    enter = _typed(
-        obs.withColumn("idx", F.col("obs_first")),
-        {
-            "present": F.lit(1),
-            "orders": F.col("orders"),
-            "product_rows": F.col("product_rows"),
-            "priced_rows": F.col("priced_rows"),
-            "price_total": F.col("price_total"),
-            "last_ts": F.col("last_ts"),
-        },
-    )
-    leave = _typed(
-        obs.withColumn("idx", F.col("obs_last") + 1),
-        {
-            "present": F.lit(-1),
-            "orders": -F.col("orders"),
-            "product_rows": -F.col("product_rows"),
-            "priced_rows": -F.col("priced_rows"),
-            "price_total": -F.col("price_total"),
-        },
-    )
-    later = cells_df.where(F.col("out_first").isNotNull() & F.col("seller_id").isNotNull())
-    active_in = _typed(later.withColumn("idx", F.col("out_first")), {"active": F.lit(1)})
-    active_out = _typed(later.withColumn("idx", F.col("out_last") + 1), {"active": F.lit(-1)})
+        value = values.get(name, F.lit(0))
+        kind = _DECIMAL if name == "price_total" else T.LongType()
+        fields.append(value.cast(kind).alias(name))
+    fields.append(values.get("last_ts", F.lit(None)).cast("timestamp_ntz").alias("last_ts"))
+    return F.when(when, F.struct(*fields))
 
-    # A product enters a window when one of its cells does, unless an earlier
-    # cell of the same product already covers that snapshot.
+
+def sweep_events(cells: DataFrame) -> DataFrame:
+    """Change events per seller and snapshot index: what enters or leaves its windows.
+
+    A row's totals enter at the first snapshot whose observation window holds
+    its cell and leave after the last. A product enters when one of its cells
+    does, unless an earlier cell of the same product already covers that
+    snapshot, so each window counts it once. Outcome activity enters and
+    leaves the same way over outcome windows.
+    """
     w = Window.partitionBy("seller_id", "product_id").orderBy("cell")
     covered = F.max("obs_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    runs = products_df.withColumn(
-        "run_first", F.greatest(F.col("obs_first"), F.coalesce(covered + 1, F.col("obs_first")))
-    ).where(F.col("run_first") <= F.col("obs_last"))
-    prod_in = _typed(runs.withColumn("idx", F.col("run_first")), {"products": F.lit(1)})
-    prod_out = _typed(runs.withColumn("idx", F.col("obs_last") + 1), {"products": F.lit(-1)})
-
+    runs = cells.withColumn(
+        "_run_first",
+        F.when(
+            F.col("product_id").isNotNull(),
+            F.greatest(F.col("obs_first"), F.coalesce(covered + 1, F.col("obs_first"))),
+        ),
+    )
+    observed = F.col("obs_first").isNotNull()
+    later = F.col("out_first").isNotNull() & F.col("seller_id").isNotNull()
+    run = F.col("_run_first").isNotNull() & (F.col("_run_first") <= F.col("obs_last"))
+    one, minus = F.lit(1), F.lit(-1)
+    events = F.array(
+        _event(
+            observed,
+            F.col("obs_first"),
+            present=one,
+            orders=F.col("orders"),
+            product_rows=F.col("product_rows"),
+            priced_rows=F.col("priced_rows"),
+            price_total=F.col("price_total"),
+            last_ts=F.col("last_ts"),
+        ),
+        _event(
+            observed,
+            F.col("obs_last") + 1,
+            present=minus,
+            orders=-F.col("orders"),
+            product_rows=-F.col("product_rows"),
+            priced_rows=-F.col("priced_rows"),
+            price_total=-F.col("price_total"),
+        ),
+        _event(later, F.col("out_first"), active=one),
+        _event(later, F.col("out_last") + 1, active=minus),
+        _event(run, F.col("_run_first"), products=one),
+        _event(run, F.col("obs_last") + 1, products=minus),
+    )
     return (
-        enter.unionByName(leave)
-        .unionByName(active_in)
-        .unionByName(active_out)
-        .unionByName(prod_in)
-        .unionByName(prod_out)
+        runs.select("seller_id", F.explode(events).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("seller_id", "e.*")
     )
 
 
@@ -304,14 +310,7 @@ def labelled_panel(
     span = calendar.overall_span(start, end, observation_months, outcome_months)
 
     sold = cell_sales(orders, items, cells, span, status)
-    per_cell = seller_cells(sold)
-    products = (
-        sold.where(F.col("product_id").isNotNull())
-        .select("seller_id", "product_id", *RANGE_KEYS)
-        .where(F.col("obs_first").isNotNull())
-        .distinct()
-    )
-    swept = sweep(sweep_events(per_cell, products), n)
+    swept = sweep(sweep_events(product_cells(sold)), n)
 
     revenue = F.when(F.col("priced_rows") > 0, F.col("price_total")).cast("double")
     panel = swept.join(
