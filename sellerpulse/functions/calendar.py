@@ -71,6 +71,23 @@ def snapshot_dates(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
     return dates
 
 
+def checked_dates(dates) -> list[dt.date]:
+    """An explicit list of snapshots, validated, de-duplicated and in order."""
+    days = sorted({parse_date(d) for d in dates})
+    if not days:
+        raise ValueError("no snapshot dates given")
+    if len(days) > MAX_SNAPSHOTS:
+        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshots")
+    if len({month_key(d) for d in days}) != len(days):
+        raise ValueError("two snapshots share a month")
+    return days
+
+
+def resolve_dates(start, end, dates=None) -> list[dt.date]:
+    """The snapshots of a range, or of an explicit list when one is given."""
+    return checked_dates(dates) if dates is not None else snapshot_dates(start, end)
+
+
 def month_key(day: dt.date | dt.datetime) -> str:
     """Text key `yyyy-MM` of a snapshot."""
     return f"{day.year:04d}-{day.month:02d}"
@@ -119,10 +136,11 @@ def snapshot_calendar(
     end: str | dt.date,
     observation_months: int = OBSERVATION_MONTHS,
     outcome_months: int = OUTCOME_MONTHS,
+    dates=None,
 ) -> DataFrame:
     """One row per snapshot with its month key and window bounds."""
     rows = []
-    for i, day in enumerate(snapshot_dates(start, end)):
+    for i, day in enumerate(resolve_dates(start, end, dates)):
         lo, mid, hi = window_bounds(day, observation_months, outcome_months)
         rows.append((month_key(day), i, lo, mid, hi))
     return spark.createDataFrame(rows, CALENDAR_SCHEMA)
@@ -162,13 +180,14 @@ def overall_span(
     end: str | dt.date,
     observation_months: int = OBSERVATION_MONTHS,
     outcome_months: int = OUTCOME_MONTHS,
+    dates=None,
 ) -> tuple[dt.datetime, dt.datetime]:
     """Earliest and latest instant any window of the range covers.
 
     A filter on this span is a plain literal comparison, which the Parquet
     scan can use to skip row groups.
     """
-    days = snapshot_dates(start, end)
+    days = resolve_dates(start, end, dates)
     lo = window_bounds(days[0], observation_months, outcome_months)[0]
     hi = max(window_bounds(d, observation_months, outcome_months)[2] for d in days)
     return lo, hi

@@ -61,6 +61,7 @@ def cell_ranges(
     end: str | dt.date,
     observation_months: int = calendar.OBSERVATION_MONTHS,
     outcome_months: int = calendar.OUTCOME_MONTHS,
+    dates=None,
 ) -> list[tuple]:
     """Cells of a calendar with the snapshot ranges whose windows contain them.
 
@@ -68,7 +69,7 @@ def cell_ranges(
     open stretch (b_j, b_{j+1}). Returns one row per (calendar month, cell)
     the cell touches, matching `CELL_SCHEMA`.
     """
-    days = calendar.snapshot_dates(start, end)
+    days = calendar.resolve_dates(start, end, dates)
     windows = [calendar.window_bounds(d, observation_months, outcome_months) for d in days]
     bounds = sorted({b for w in windows for b in w})
     pos = {b: j for j, b in enumerate(bounds)}
@@ -102,8 +103,10 @@ def cell_ranges(
     return rows
 
 
-def cell_table(spark: SparkSession, start, end, observation_months, outcome_months) -> DataFrame:
-    rows = cell_ranges(start, end, observation_months, outcome_months)
+def cell_table(
+    spark: SparkSession, start, end, observation_months, outcome_months, dates=None
+) -> DataFrame:
+    rows = cell_ranges(start, end, observation_months, outcome_months, dates)
     return spark.createDataFrame(rows, CELL_SCHEMA)
 
 
@@ -301,13 +304,18 @@ def labelled_panel(
     status: str = sales.DELIVERED,
     observation_months: int = calendar.OBSERVATION_MONTHS,
     outcome_months: int = calendar.OUTCOME_MONTHS,
+    dates=None,
 ) -> DataFrame:
-    """Features and churn label per (snapshot, seller), NULL seller as one group."""
+    """Features and churn label per (snapshot, seller), NULL seller as one group.
+
+    The snapshots are those of `start` to `end`, or the explicit `dates`.
+    """
     spark = orders.sparkSession
-    cal = calendar.snapshot_calendar(spark, start, end, observation_months, outcome_months)
-    n = len(calendar.snapshot_dates(start, end))
-    cells = cell_table(spark, start, end, observation_months, outcome_months)
-    span = calendar.overall_span(start, end, observation_months, outcome_months)
+    days = calendar.resolve_dates(start, end, dates)
+    cal = calendar.snapshot_calendar(spark, None, None, observation_months, outcome_months, days)
+    n = len(days)
+    cells = cell_table(spark, None, None, observation_months, outcome_months, days)
+    span = calendar.overall_span(None, None, observation_months, outcome_months, days)
 
     sold = cell_sales(orders, items, cells, span, status)
     swept = sweep(sweep_events(product_cells(sold)), n)

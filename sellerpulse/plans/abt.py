@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sellerpulse.functions import calendar
 from sellerpulse.operators import features, rollup, sales, windows
@@ -31,10 +32,15 @@ def labelled_panel(
     start: str | dt.date = DEFAULT_START,
     end: str | dt.date = DEFAULT_END,
     status: str = sales.DELIVERED,
+    dates=None,
 ) -> DataFrame:
-    """Features and churn label per snapshot and seller, before the register join."""
-    calendar.snapshot_dates(start, end)  # rejects a bad range before any read
-    return rollup.labelled_panel(orders, items, start, end, status)
+    """Features and churn label per snapshot and seller, before the register join.
+
+    The snapshots are those of `start` to `end`, or the explicit `dates`; a bad
+    range is rejected before any data is read.
+    """
+    days = calendar.resolve_dates(start, end, dates)
+    return rollup.labelled_panel(orders, items, status=status, dates=days, start=None, end=None)
 
 
 def labelled_panel_by_windows(
@@ -64,9 +70,10 @@ def build_abt(
     start: str | dt.date = DEFAULT_START,
     end: str | dt.date = DEFAULT_END,
     status: str = sales.DELIVERED,
+    dates=None,
 ) -> DataFrame:
-    """The ABT for the snapshots of `start` to `end`, in the table's column order."""
-    panel = labelled_panel(orders, items, start, end, status)
+    """The ABT for the snapshots of `start` to `end` (or `dates`), in table column order."""
+    panel = labelled_panel(orders, items, start, end, status, dates)
     located = features.join_seller_location(panel, sellers)
     return located.select(*schemas.ABT_COLUMNS)
 
@@ -129,6 +136,64 @@ def rebuild_months(
     tables.replace_partitions(abt, path, tables.PARTITION_COLUMN)
 
 
+LOG_FOLDER = "_snapshot_log"
+LOG_SCHEMA = "snapshot_month string, committed_at timestamp"
+
+
+def snapshot_log(spark: SparkSession, path: str) -> str:
+    """Folder beside the table's partitions that records completed snapshots.
+
+    Its name starts with an underscore, so readers of the table skip it.
+    """
+    return f"{path}/{LOG_FOLDER}"
+
+
+def completed_months(spark: SparkSession, path: str) -> set[str]:
+    """Snapshot months recorded as completely written to the table at `path`."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(snapshot_log(spark, path))
+    except AnalysisException:
+        return set()
+    return {r[0] for r in log.select("snapshot_month").distinct().collect()}
+
+
+def build_abt_resumable(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    path: str,
+    start: str | dt.date = DEFAULT_START,
+    end: str | dt.date = DEFAULT_END,
+    batch_snapshots: int = 6,
+    max_batches: int | None = None,
+) -> list[str]:
+    """Build the range into the table at `path`, resuming where an earlier run stopped.
+
+    Snapshots go out in batches of `batch_snapshots`. Each batch replaces the
+    partitions of its months (so a snapshot left half-written by a stopped run
+    is rewritten whole, never added to) and is then recorded as complete.
+    A restart skips the recorded months, and a run over a finished table
+    writes nothing. `max_batches` bounds the work of one call. Returns the
+    months written by this call.
+    """
+    spark = orders.sparkSession
+    days = calendar.snapshot_dates(start, end)
+    done = completed_months(spark, path)
+    pending = [d for d in days if calendar.month_key(d) not in done]
+    written: list[str] = []
+    batches = [pending[i : i + batch_snapshots] for i in range(0, len(pending), batch_snapshots)]
+    for batch in batches[:max_batches] if max_batches is not None else batches:
+        abt = build_abt(orders, items, sellers, dates=batch)
+        tables.replace_partitions(abt, path, tables.PARTITION_COLUMN)
+        months = [calendar.month_key(d) for d in batch]
+        marks = spark.createDataFrame(
+            [(m, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for m in months], LOG_SCHEMA
+        )
+        marks.write.mode("append").parquet(snapshot_log(spark, path))
+        written.extend(months)
+    return written
+
+
 def max_month(df: DataFrame) -> str:
     """Greatest snapshot month by text order; an empty table is an error."""
     row = df.agg(F.max("snapshot_month")).first()
