@@ -18,6 +18,7 @@ from sellerpulse.operators import (
     evaluation,
     features,
     reports,
+    rollup,
     sales,
     splits,
     tree,
@@ -104,7 +105,9 @@ def join_snapshot_windows(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def seller_month_activity(spark: SparkSession, lake: str) -> DataFrame:
-    return sales.seller_month_activity(_sales(spark, lake))
+    orders = lake_io.read_orders(spark, lake)
+    items = lake_io.read_items(spark, lake)
+    return rollup.seller_month_totals(orders, items)
 
 
 def seller_features(spark: SparkSession, lake: str) -> DataFrame:
@@ -112,7 +115,9 @@ def seller_features(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def active_sellers(spark: SparkSession, lake: str) -> DataFrame:
-    return features.active_sellers(_windowed(spark, lake))
+    orders = lake_io.read_orders(spark, lake)
+    items = lake_io.read_items(spark, lake)
+    return rollup.active_sellers(orders, items, START, END)
 
 
 def join_future_activity(spark: SparkSession, lake: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Approximate variants for ranges too large for exact distinct counts and sorts.
 
-HyperLogLog++ sketches (`approx_count_distinct`) merge map-side and keep a
-fixed few kilobytes per group, so a seller with a third of all sales costs
-no more memory than any other. `percentile_approx` keeps a bounded summary per
-group and returns actual values of the column.
+HyperLogLog sketches merge map-side and keep a fixed few kilobytes per group,
+so a seller with a third of all sales costs no more memory than any other,
+and sketches of parts can be unioned into the sketch of a whole window.
+`percentile_approx` keeps a bounded summary per group and returns actual
+values of the column.
 """
 
 from __future__ import annotations
@@ -13,24 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.functions import calendar
-from sellerpulse.operators import features, sales, windows
+from sellerpulse.operators import features, rollup, sales
 
-# Relative standard deviation of the sketches: about 2%, so almost every
-# estimate lies within 5% of the exact count.
-SKETCH_RSD = 0.02
+# HyperLogLog sketches with 2^12 buckets: relative error about 1.6%, so almost
+# every estimate lies within 5% of the exact count.
+SKETCH_LG_K = 12
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 QUANTILE_ACCURACY = 10000
 
 
-def _windowed(orders: DataFrame, items: DataFrame, start, end, status: str) -> DataFrame:
-    spark = orders.sparkSession
-    months = calendar.calendar_months(spark, start, end)
-    span = calendar.overall_span(start, end)
-    sold = sales.join_order_items(orders, items, status, span=span)
-    return windows.join_snapshot_windows(sold, months)
-
-
 def approx_seller_features(
     orders: DataFrame,
     items: DataFrame,
@@ -38,16 +30,34 @@ def approx_seller_features(
     end: str | dt.date,
     status: str = sales.DELIVERED,
 ) -> DataFrame:
-    """Seller features with sketched distinct counts of orders and products."""
-    obs = _windowed(orders, items, start, end, status).where(F.col("in_observation"))
-    agg = obs.groupBy("snapshot_month", "seller_id").agg(
-        F.max("order_approved_at").alias("last_sale_at"),
-        F.sum("price").cast("double").alias("revenue"),
-        F.approx_count_distinct("item_order_id", SKETCH_RSD).alias("order_count"),
-        F.count("product_id").alias("item_count"),
-        F.approx_count_distinct("product_id", SKETCH_RSD).alias("distinct_products"),
+    """Seller features with sketched distinct counts of orders and products.
+
+    Sales are reduced to one row per (seller, cell) carrying exact sums and
+    HyperLogLog sketches of its orders and products; each such row is spread
+    over the snapshots whose observation window holds its cell, and the
+    sketches of a window are unioned. Sketches of small sets are exact, so
+    counts of 0 and 1 come out exact.
+    """
+    sold, cal = rollup.windowed_cells(orders, items, start, end, status)
+    observed = sold.where(F.col("obs_first").isNotNull())
+    per_cell = observed.groupBy("seller_id", "cell", "obs_first", "obs_last").agg(
+        F.max("ts").alias("last_ts"),
+        F.sum("price_total").alias("price_total"),
+        F.sum("priced_rows").alias("priced_rows"),
+        F.coalesce(F.sum(F.when(F.col("product_id").isNotNull(), F.col("item_rows"))), F.lit(0)).alias("items"),
+        F.hll_sketch_agg(F.when(F.col("has_item"), F.col("order_id")), SKETCH_LG_K).alias("orders_hll"),
+        F.hll_sketch_agg("product_id", SKETCH_LG_K).alias("products_hll"),
+    )
+    spread = per_cell.withColumn("snapshot_index", F.explode(F.sequence("obs_first", "obs_last")))
+    per_snapshot = spread.groupBy("seller_id", "snapshot_index").agg(
+        F.max("last_ts").alias("last_sale_at"),
+        F.when(F.sum("priced_rows") > 0, F.sum("price_total")).cast("double").alias("revenue"),
+        F.sum("items").cast("long").alias("item_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders_hll")).alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("products_hll")).alias("distinct_products"),
     )
-    return features.with_ratios(agg).select(*features.FEATURE_COLUMNS)
+    named = per_snapshot.join(F.broadcast(cal.select("snapshot_index", "snapshot_month")), "snapshot_index")
+    return features.with_ratios(named).select(*features.FEATURE_COLUMNS)
 
 
 def approx_active_sellers(
@@ -57,23 +67,38 @@ def approx_active_sellers(
     end: str | dt.date,
     status: str = sales.DELIVERED,
 ) -> DataFrame:
-    """Per snapshot, sketched counts of sellers selling in each window."""
-    w = _windowed(orders, items, start, end, status)
-    known = F.col("seller_id").isNotNull()
-    counts = w.groupBy("snapshot_month").agg(
-        F.approx_count_distinct(
-            F.when(F.col("in_observation") & known, F.col("seller_id")), SKETCH_RSD
-        ).alias("observed_sellers"),
-        F.approx_count_distinct(
-            F.when(F.col("in_outcome") & known, F.col("seller_id")), SKETCH_RSD
-        ).alias("active_sellers"),
+    """Per snapshot, sketched counts of known sellers selling in each window.
+
+    One sketch of sellers per cell (a few cells per month, merged map-side),
+    then a union of the sketches of the cells each window holds.
+    """
+    sold, cal = rollup.windowed_cells(orders, items, start, end, status)
+    per_cell = (
+        sold.where(F.col("seller_id").isNotNull())
+        .groupBy("cell", "obs_first", "obs_last", "out_first", "out_last")
+        .agg(F.hll_sketch_agg("seller_id", SKETCH_LG_K).alias("sellers_hll"))
     )
-    cal = calendar.snapshot_calendar(orders.sparkSession, start, end).select("snapshot_month")
+
+    def count_over(first: str, last: str, name: str) -> DataFrame:
+        spread = per_cell.where(F.col(first).isNotNull()).select(
+            F.explode(F.sequence(first, last)).alias("snapshot_index"), "sellers_hll"
+        )
+        return spread.groupBy("snapshot_index").agg(
+            F.hll_sketch_estimate(F.hll_union_agg("sellers_hll")).alias(name)
+        )
+
+    observed = count_over("obs_first", "obs_last", "observed_sellers")
+    active = count_over("out_first", "out_last", "active_sellers")
     # Every snapshot gets a row, with 0 when no sale fell in its windows.
-    return cal.join(counts, "snapshot_month", "left").select(
-        "snapshot_month",
-        F.coalesce("observed_sellers", F.lit(0)).cast("long").alias("observed_sellers"),
-        F.coalesce("active_sellers", F.lit(0)).cast("long").alias("active_sellers"),
+    return (
+        cal.select("snapshot_index", "snapshot_month")
+        .join(observed, "snapshot_index", "left")
+        .join(active, "snapshot_index", "left")
+        .select(
+            "snapshot_month",
+            F.coalesce("observed_sellers", F.lit(0)).cast("long").alias("observed_sellers"),
+            F.coalesce("active_sellers", F.lit(0)).cast("long").alias("active_sellers"),
+        )
     )
 
 

@@ -334,3 +334,72 @@ def labelled_panel(
         features.churn_flag(F.col("seller_id"), F.col("active") > 0).alias("churned"),
     )
     return features.with_ratios(panel).select(*features.FEATURE_COLUMNS, "churned")
+
+
+def seller_month_totals(
+    orders: DataFrame, items: DataFrame, status: str = sales.DELIVERED
+) -> DataFrame:
+    """Delivered sales per seller and approval month, from pre-aggregated orders and items.
+
+    Same result as `sales.seller_month_activity` over the raw order-item join,
+    but copies are collapsed before the shuffle join and multiplied back as
+    counts, so a hot group of repeated rows never becomes a hot join key.
+    """
+    o = (
+        orders.where(sales.is_delivered(F.col("order_status"), status))
+        .where(F.col("order_approved_at").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max("order_approved_at").alias("ts"), F.count(F.lit(1)).alias("copies"))
+    )
+    i = item_groups(items).withColumnRenamed("order_id", "item_order_id")
+    joined = o.join(i, o["order_id"] == i["item_order_id"], "left")
+    rows_ = F.col("item_rows") * F.col("copies")
+    return joined.groupBy("seller_id", F.date_format("ts", "yyyy-MM").alias("month")).agg(
+        F.max("ts").alias("last_sale_at"),
+        F.sum(F.col("price_total") * F.col("copies")).cast("double").alias("revenue"),
+        F.coalesce(F.sum(rows_), F.lit(0)).alias("item_rows"),
+        F.coalesce(F.sum(F.when(F.col("product_id").isNotNull(), rows_)), F.lit(0)).alias(
+            "items_with_product"
+        ),
+        F.count_distinct("item_order_id").alias("orders"),
+    )
+
+
+def windowed_cells(
+    orders: DataFrame,
+    items: DataFrame,
+    start,
+    end,
+    status: str = sales.DELIVERED,
+    dates=None,
+) -> tuple[DataFrame, DataFrame]:
+    """Sales with their cells and snapshot ranges, and the calendar they refer to."""
+    spark = orders.sparkSession
+    days = calendar.resolve_dates(start, end, dates)
+    cal = calendar.snapshot_calendar(spark, None, None, dates=days)
+    cells = cell_table(spark, None, None, calendar.OBSERVATION_MONTHS, calendar.OUTCOME_MONTHS, days)
+    span = calendar.overall_span(None, None, dates=days)
+    return cell_sales(orders, items, cells, span, status), cal
+
+
+def active_sellers(
+    orders: DataFrame, items: DataFrame, start, end, status: str = sales.DELIVERED, dates=None
+) -> DataFrame:
+    """Per snapshot, the distinct known sellers with a sale in the outcome window.
+
+    Sellers are first reduced to the distinct (seller, outcome range) pairs of
+    their cells, and only those compact pairs are spread over the snapshots
+    of their range.
+    """
+    sold, cal = windowed_cells(orders, items, start, end, status, dates)
+    ranges = (
+        sold.where(F.col("seller_id").isNotNull() & F.col("out_first").isNotNull())
+        .select("seller_id", "out_first", "out_last")
+        .distinct()
+    )
+    spread = ranges.select(
+        "seller_id", F.explode(F.sequence("out_first", "out_last")).alias("snapshot_index")
+    ).distinct()
+    return spread.join(
+        F.broadcast(cal.select("snapshot_index", "snapshot_month")), "snapshot_index"
+    ).select("snapshot_month", "seller_id")
