@@ -12,8 +12,8 @@ distinct counts triple that again. This plan never copies a sale:
    Every window is a contiguous run of cells, and every cell lies in a
    contiguous run of snapshots (its *range*). The cell table is built from the
    calendar, not from data, and is broadcast.
-3. Sales aggregate to one row per (seller, cell) and to the distinct
-   (seller, product, cell) triples.
+3. Sales aggregate to one row per (seller, product, cell); each order is
+   credited to one of its product rows, so distinct orders still add up.
 4. A sweep turns each cell row into "+value at the first snapshot of its
    range, -value after the last"; running sums per seller over snapshot
    index then give every window's totals. Distinct products use the union of

@@ -6,8 +6,10 @@ label `churned` = 1 when the seller made no delivered sale in
 `[d + 6 months, d + 9 months]`. City and state come from the seller register.
 
 All snapshots of a range are computed in one plan: the sales are read once,
-joined to their orders once, assigned to every snapshot whose windows cover
-them, and aggregated once per (snapshot, seller).
+joined to their orders once, reduced to compact time cells and swept across
+the snapshots (see `operators.rollup`), so no sale row is copied per
+snapshot. Jobs here also append the table, rebuild chosen months in place and
+resume a build that stopped part way.
 """
 
 from __future__ import annotations
