@@ -180,6 +180,10 @@ def seller_churn_history(spark: SparkSession, lake: str) -> DataFrame:
     return reports.seller_churn_history(churn_label(spark, lake))
 
 
+def seller_feature_trend(spark: SparkSession, lake: str) -> DataFrame:
+    return reports.seller_feature_trend(_panel(spark, lake))
+
+
 def preview(spark: SparkSession, lake: str) -> DataFrame:
     return reports.preview(_abt(spark, lake))
 
@@ -282,6 +286,10 @@ def top_features(spark: SparkSession, lake: str) -> DataFrame:
     return _score_run(spark, lake, "top_features").top_features
 
 
+def churn_score_calibration(spark: SparkSession, lake: str) -> DataFrame:
+    return reports.churn_score_calibration(_score_run(spark, lake, "churn_score_calibration").scored)
+
+
 def top_churn_risk_sellers(spark: SparkSession, lake: str) -> DataFrame:
     run = _score_run(spark, lake, "top_churn_risk_sellers")
     month = abt_plan.max_month(run.scored)

@@ -124,6 +124,42 @@ def top_churn_risk_sellers(scores: DataFrame, month: str, k: int = 20) -> DataFr
     )
 
 
+def seller_feature_trend(panel: DataFrame) -> DataFrame:
+    """Per known seller and snapshot, the change of revenue and orders since its previous snapshot.
+
+    `panel` has one row per (snapshot, seller). The window is partitioned by
+    seller and holds at most one row per snapshot, so a seller with a third of
+    all sales is still a short partition here.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("seller_id").orderBy("snapshot_month")
+    known = panel.where(F.col("seller_id").isNotNull())
+    return known.select(
+        "snapshot_month",
+        "seller_id",
+        F.lag("snapshot_month").over(w).alias("previous_month"),
+        "revenue",
+        (F.col("revenue") - F.lag("revenue").over(w)).alias("revenue_change"),
+        "order_count",
+        (F.col("order_count") - F.lag("order_count").over(w)).alias("order_count_change"),
+        "churned",
+    )
+
+
+def churn_score_calibration(scored: DataFrame) -> DataFrame:
+    """Per snapshot month and split: rows, mean churn score and actual churn rate.
+
+    A well-calibrated model has the two close; a gap growing over months
+    shows the inputs drifting away from the training months.
+    """
+    return scored.groupBy("snapshot_month", "split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("churn_score").alias("mean_score"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+    )
+
+
 # Reference SQL (DuckDB) over the ABT of the standard range.
 
 ABT_SUMMARY_SQL = f"""SELECT snapshot_month, count(*) AS rows,
@@ -167,3 +203,10 @@ MAX_SNAPSHOT_SQL = f"""SELECT snapshot_month, count(*) AS rows FROM ({ABT_SQL})
 GROUP BY snapshot_month ORDER BY snapshot_month DESC LIMIT 1"""
 
 TABLE_SCAN_SQL = ABT_SQL
+
+SELLER_FEATURE_TREND_SQL = f"""SELECT snapshot_month, seller_id,
+       lag(snapshot_month) OVER w AS previous_month, revenue,
+       revenue - lag(revenue) OVER w AS revenue_change, order_count,
+       order_count - lag(order_count) OVER w AS order_count_change, churned
+FROM ({panel_sql()}) p WHERE seller_id IS NOT NULL
+WINDOW w AS (PARTITION BY seller_id ORDER BY snapshot_month)"""
