@@ -207,18 +207,31 @@ def product_cells(sold: DataFrame) -> DataFrame:
 
 
 DELTA_COLUMNS = ["present", "orders", "product_rows", "priced_rows", "price_total", "active", "products"]
-_DECIMAL = T.DecimalType(38, 2)
-
-
-def _event(when, idx, **values) -> object:
-    """One change event (or NULL when `when` is false) for the sweep."""
-    fields = [idx.cast("int").alias("idx")]
-    for name in DELTA_COLUMNS:
-        value = values.get(name, F.lit(0))
-        kind = _DECIMAL if name == "price_total" else T.LongType()
-        fields.append(value.cast(kind).alias(name))
-    fields.append(values.get("last_ts", F.lit(None)).cast("timestamp_ntz").alias("last_ts"))
-    return F.when(when, F.struct(*fields))
+_EVENT_TYPES = ["boolean", "int"] + ["bigint"] * 4 + ["decimal(38,2)"] + ["bigint"] * 2 + ["timestamp_ntz"]
+_EVENT_NAMES = ["valid", "idx", *DELTA_COLUMNS, "last_ts"]
+
+# The six change events of one (seller, product, cell) row, one per line:
+# (applies, snapshot index, present, orders, product_rows, priced_rows,
+#  price_total, active, products, last_ts).
+_EVENTS = [
+    # its totals enter the first observation window holding the cell ...
+    ("obs_first IS NOT NULL", "obs_first", "1", "orders", "product_rows", "priced_rows", "price_total", "0", "0", "last_ts"),
+    # ... and leave after the last one
+    ("obs_first IS NOT NULL", "obs_last + 1", "-1", "-orders", "-product_rows", "-priced_rows", "-price_total", "0", "0", "NULL"),
+    # a known seller's outcome activity enters and leaves the same way
+    ("_later", "out_first", "0", "0", "0", "0", "0", "1", "0", "NULL"),
+    ("_later", "out_last + 1", "0", "0", "0", "0", "0", "-1", "0", "NULL"),
+    # a product enters where a run of snapshots not yet covering it begins
+    ("_run", "_run_first", "0", "0", "0", "0", "0", "0", "1", "NULL"),
+    ("_run", "obs_last + 1", "0", "0", "0", "0", "0", "0", "-1", "NULL"),
+]
+
+
+def _stack_events() -> str:
+    values = ", ".join(
+        f"CAST({v} AS {t})" for event in _EVENTS for v, t in zip(event, _EVENT_TYPES)
+    )
+    return f"stack({len(_EVENTS)}, {values}) AS ({', '.join(_EVENT_NAMES)})"
 
 
 def sweep_events(cells: DataFrame) -> DataFrame:
@@ -232,46 +245,19 @@ def sweep_events(cells: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("seller_id", "product_id").orderBy("cell")
     covered = F.max("obs_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    runs = cells.withColumn(
-        "_run_first",
-        F.when(
-            F.col("product_id").isNotNull(),
-            F.greatest(F.col("obs_first"), F.coalesce(covered + 1, F.col("obs_first"))),
-        ),
-    )
-    observed = F.col("obs_first").isNotNull()
-    later = F.col("out_first").isNotNull() & F.col("seller_id").isNotNull()
-    run = F.col("_run_first").isNotNull() & (F.col("_run_first") <= F.col("obs_last"))
-    one, minus = F.lit(1), F.lit(-1)
-    events = F.array(
-        _event(
-            observed,
-            F.col("obs_first"),
-            present=one,
-            orders=F.col("orders"),
-            product_rows=F.col("product_rows"),
-            priced_rows=F.col("priced_rows"),
-            price_total=F.col("price_total"),
-            last_ts=F.col("last_ts"),
-        ),
-        _event(
-            observed,
-            F.col("obs_last") + 1,
-            present=minus,
-            orders=-F.col("orders"),
-            product_rows=-F.col("product_rows"),
-            priced_rows=-F.col("priced_rows"),
-            price_total=-F.col("price_total"),
-        ),
-        _event(later, F.col("out_first"), active=one),
-        _event(later, F.col("out_last") + 1, active=minus),
-        _event(run, F.col("_run_first"), products=one),
-        _event(run, F.col("obs_last") + 1, products=minus),
+    run_first = F.when(
+        F.col("product_id").isNotNull(),
+        F.greatest(F.col("obs_first"), F.coalesce(covered + 1, F.col("obs_first"))),
     )
+    flagged = cells.select(
+        "*",
+        run_first.alias("_run_first"),
+        (F.col("out_first").isNotNull() & F.col("seller_id").isNotNull()).alias("_later"),
+    ).withColumn("_run", F.coalesce(F.col("_run_first") <= F.col("obs_last"), F.lit(False)))
     return (
-        runs.select("seller_id", F.explode(events).alias("e"))
-        .where(F.col("e").isNotNull())
-        .select("seller_id", "e.*")
+        flagged.selectExpr("seller_id", _stack_events())
+        .where("valid")
+        .drop("valid")
     )
 
 
