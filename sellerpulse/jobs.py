@@ -353,5 +353,14 @@ def confusion_matrix(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def diagnose_tree(spark: SparkSession, lake: str) -> DataFrame:
-    abt = _stored_abt(spark, lake, "diagnose_tree")
-    return scoring.diagnose_tree(abt).confusion
+    """Confusion matrix of a depth-10 tree fitted on every ABT row; writes no table.
+
+    The ABT is kept in memory for the job's few passes; lost blocks are
+    recomputed from the tables.
+    """
+    abt = _abt(spark, lake).persist()
+    try:
+        confusion = scoring.diagnose_tree(abt).confusion
+        return spark.createDataFrame(confusion.collect(), confusion.schema)
+    finally:
+        abt.unpersist()

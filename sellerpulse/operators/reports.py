@@ -98,13 +98,16 @@ def preview(abt: DataFrame, n: int = 5) -> DataFrame:
 
 
 def max_snapshot(abt: DataFrame) -> DataFrame:
-    """The greatest snapshot month (text order) and its row count.
+    """The greatest snapshot month (text order) and its row count; an empty ABT is an error.
 
-    Counting per month first keeps this one small aggregation; the month list
-    is as long as the calendar.
+    Counting per month first keeps this one small aggregation; only its top
+    row reaches the driver.
     """
     per_month = abt.groupBy("snapshot_month").agg(F.count(F.lit(1)).alias("rows"))
-    return per_month.orderBy(F.col("snapshot_month").desc()).limit(1)
+    top = per_month.orderBy(F.col("snapshot_month").desc()).limit(1).collect()
+    if not top:
+        raise ValueError("the ABT is empty")
+    return abt.sparkSession.createDataFrame(top, "snapshot_month string, rows bigint")
 
 
 def top_churn_risk_sellers(scores: DataFrame, month: str, k: int = 20) -> DataFrame:

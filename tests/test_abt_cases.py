@@ -173,3 +173,11 @@ def test_cells_cover_every_window_once():
     for c, r in by_cell.items():
         if r[5] is not None:
             assert r[5] <= r[6]
+
+
+def test_max_snapshot_of_empty_abt_is_an_error(spark):
+    from sellerpulse.operators import reports
+
+    empty = spark.createDataFrame([], schemas.ABT)
+    with pytest.raises(ValueError):
+        reports.max_snapshot(empty)
