@@ -163,7 +163,7 @@ def churn_score_calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the ABT of the standard range.
+# Check SQL (DuckDB) over the ABT of the standard range.
 
 ABT_SUMMARY_SQL = f"""SELECT snapshot_month, count(*) AS rows,
        sum(CASE WHEN churned = 1 THEN 1 ELSE 0 END) AS churned_rows,

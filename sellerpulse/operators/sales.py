@@ -77,7 +77,7 @@ def seller_month_activity(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Check SQL (DuckDB) over the raw tables.
 FILTER_STATUS_SQL = """SELECT order_id, order_status, order_approved_at
 FROM market_orders WHERE order_status = 'delivered'"""
 

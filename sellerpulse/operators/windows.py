@@ -68,7 +68,7 @@ def join_snapshot_windows(sales: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the standard range of month-start snapshots.
+# Check SQL (DuckDB) for the standard range of month-start snapshots.
 _SNAPS = """WITH snaps AS (
   SELECT CAST(d AS TIMESTAMP) AS d
   FROM (SELECT unnest(generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2022-12-01', INTERVAL 1 MONTH)) AS d)

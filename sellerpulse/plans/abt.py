@@ -204,7 +204,7 @@ def max_month(df: DataFrame) -> str:
     return row[0]
 
 
-# Reference SQL (DuckDB) for the standard range, written independently of the
+# Check SQL (DuckDB) for the standard range, written independently of the
 # plan above: one join per snapshot window and a correlated EXISTS for the
 # label, as a per-month SQL query would do it.
 SNAPSHOTS_CTE = """snaps AS (

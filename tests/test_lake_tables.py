@@ -25,7 +25,7 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-def test_abt_matches_reference_sql(spark, folder):
+def test_abt_matches_check_sql(spark, folder):
     o, i, s = abt_plan.read_inputs(spark, folder)
     got = abt_plan.build_abt(o, i, s).collect()
     want = duck_for(folder).execute(abt_plan.ABT_SQL).fetchall()
@@ -33,7 +33,7 @@ def test_abt_matches_reference_sql(spark, folder):
     assert rows(got) == rows(want)
 
 
-def test_window_and_sales_operators_match_reference_sql(spark, folder):
+def test_window_and_sales_operators_match_check_sql(spark, folder):
     con = duck_for(folder)
     o, i = lake.read_orders(spark, folder), lake.read_items(spark, folder)
     from sellerpulse import jobs
