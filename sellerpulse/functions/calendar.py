@@ -157,6 +157,7 @@ def calendar_months(
     end: str | dt.date,
     observation_months: int = OBSERVATION_MONTHS,
     outcome_months: int = OUTCOME_MONTHS,
+    dates=None,
 ) -> DataFrame:
     """The calendar expanded to every calendar month a snapshot's windows touch.
 
@@ -166,7 +167,7 @@ def calendar_months(
     range (nested-loop) join. At most ten rows per snapshot.
     """
     rows = []
-    for i, day in enumerate(snapshot_dates(start, end)):
+    for i, day in enumerate(resolve_dates(start, end, dates)):
         lo, mid, hi = window_bounds(day, observation_months, outcome_months)
         first = lo.year * 12 + lo.month - 1
         last = hi.year * 12 + hi.month - 1
