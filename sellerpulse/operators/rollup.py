@@ -20,9 +20,11 @@ distinct counts triple that again. This plan never copies a sale:
    a product's ranges, so a product counts once per window. The seller's
    latest sale is a running maximum.
 
-Each seller's sweep holds at most two rows per cell, so even a seller with a
-third of all sales is a small group there. The result has exactly one row per
-(snapshot, observed seller).
+Every shuffle is preceded by a map-side partial aggregation, so a hot seller
+or product is collapsed before it moves; the change events are summed per
+(seller, snapshot index) before the running sums, so each seller's sweep holds
+at most one row per snapshot, even for a seller with a third of all sales.
+The result has exactly one row per (snapshot, observed seller).
 """
 
 from __future__ import annotations
