@@ -192,3 +192,26 @@ def overall_span(
     lo = window_bounds(days[0], observation_months, outcome_months)[0]
     hi = max(window_bounds(d, observation_months, outcome_months)[2] for d in days)
     return lo, hi
+
+
+def closed_snapshots(
+    first: str | dt.date,
+    latest: dt.datetime | None,
+    observation_months: int = OBSERVATION_MONTHS,
+    outcome_months: int = OUTCOME_MONTHS,
+) -> list[dt.date]:
+    """Snapshots from `first` (then each first of a month) whose outcome window ends before `latest`.
+
+    Only for those can the data say whether a seller sold in the outcome
+    window; later snapshots would show every seller as churned.
+    """
+    if latest is None:
+        return []
+    day = parse_date(first)
+    days = []
+    while window_bounds(day, observation_months, outcome_months)[2] < latest:
+        days.append(day)
+        if len(days) > MAX_SNAPSHOTS:
+            raise ValueError(f"more than {MAX_SNAPSHOTS} closed snapshots")
+        day = add_months(day.replace(day=1), 1)
+    return days

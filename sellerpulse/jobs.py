@@ -151,6 +151,12 @@ def build_abt(spark: SparkSession, lake: str) -> DataFrame:
     return abt_plan.build_and_append(spark, lake, path, START, END)
 
 
+def abt_closed_snapshots(spark: SparkSession, lake: str) -> DataFrame:
+    """The ABT of every snapshot from 2021-01 whose outcome window the data has closed."""
+    orders, items, sellers = _inputs(spark, lake)
+    return abt_plan.build_closed_abt(orders, items, sellers, START)
+
+
 def stack_snapshots(spark: SparkSession, lake: str) -> DataFrame:
     orders, items, sellers = _inputs(spark, lake)
     parts = [

@@ -196,6 +196,31 @@ def build_abt_resumable(
     return written
 
 
+def latest_delivered_approval(orders: DataFrame, status: str = sales.DELIVERED):
+    """Greatest approval time among delivered orders (one small aggregate)."""
+    delivered = orders.where(sales.is_delivered(F.col("order_status"), status))
+    return delivered.agg(F.max("order_approved_at")).first()[0]
+
+
+def build_closed_abt(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    first: str | dt.date = DEFAULT_START,
+    status: str = sales.DELIVERED,
+) -> DataFrame:
+    """The ABT of every monthly snapshot from `first` whose outcome window has closed.
+
+    A snapshot closes once the data holds a delivered approval after its
+    outcome window; later snapshots are left out rather than labelled churned
+    for want of data.
+    """
+    days = calendar.closed_snapshots(first, latest_delivered_approval(orders, status))
+    if not days:
+        return orders.sparkSession.createDataFrame([], schemas.ABT)
+    return build_abt(orders, items, sellers, status=status, dates=days)
+
+
 def max_month(df: DataFrame) -> str:
     """Greatest snapshot month by text order; an empty table is an error."""
     row = df.agg(F.max("snapshot_month")).first()
@@ -266,3 +291,19 @@ JOIN_FUTURE_ACTIVITY_SQL = f"""WITH p AS ({panel_sql()})
 SELECT snapshot_month, seller_id, churned = 0 AS active_later FROM p"""
 JOIN_SELLER_LOCATION_SQL = f"""SELECT p.snapshot_month, p.seller_id, r.seller_city, r.seller_state
 FROM ({panel_sql()}) p LEFT JOIN sellers r ON p.seller_id = r.seller_id"""
+
+CLOSED_ABT_SQL = f"""WITH latest AS (
+  SELECT max(order_approved_at) AS ts FROM market_orders WHERE order_status = 'delivered'
+),
+snaps AS (
+  SELECT CAST(d AS TIMESTAMP) AS d
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2120-01-01', INTERVAL 1 MONTH)) AS d)
+  WHERE d + INTERVAL 9 MONTH < (SELECT ts FROM latest)
+),
+{DELIVERED_SALES_CTE},
+{SELLER_FEATURES_CTE},
+p AS ({LABELLED_SELECT})
+SELECT p.snapshot_month, r.seller_city, r.seller_state, p.seller_id, p.last_sale_at,
+       p.revenue, p.order_count, p.avg_order_value, p.item_count, p.distinct_products,
+       p.avg_item_price, p.churned
+FROM p LEFT JOIN sellers r ON p.seller_id = r.seller_id"""

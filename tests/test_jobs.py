@@ -33,6 +33,7 @@ SCHEMAS = {
     "churn_slice_entry": "seller_id:bigint,churned:int",
     "build_abt": ABT,
     "stack_snapshots": ABT,
+    "abt_closed_snapshots": ABT,
     "abt_summary": "snapshot_month:string,rows:bigint,churned_rows:bigint,null_seller_rows:bigint,order_count_sum:bigint,item_count_sum:bigint,distinct_products_sum:bigint,revenue_sum:double",
     "churn_rate_by_month": "snapshot_month:string,rows:bigint,churned_rows:bigint,churn_rate:double",
     "churn_rate_by_state": "snapshot_month:string,seller_state:string,rows:bigint,churned_rows:bigint,churn_rate:double",

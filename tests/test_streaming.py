@@ -6,6 +6,7 @@ from helpers import rows, ts
 from sellerpulse.operators import sales
 from sellerpulse.plans import abt as abt_plan
 from sellerpulse.sources import schemas
+from sellerpulse.functions import calendar
 from sellerpulse.streaming import ingest, sales_state
 
 
@@ -77,9 +78,9 @@ def test_last_sale_and_active_sellers(spark, scratch):
 def test_closed_snapshots():
     import datetime as dt
 
-    closed = sales_state.closed_snapshots(dt.date(2021, 1, 1), dt.datetime(2021, 10, 1, 0, 0, 1))
+    closed = calendar.closed_snapshots(dt.date(2021, 1, 1), dt.datetime(2021, 10, 1, 0, 0, 1))
     assert closed == [dt.date(2021, 1, 1)]
-    assert sales_state.closed_snapshots(dt.date(2021, 1, 1), dt.datetime(2021, 10, 1)) == []
+    assert calendar.closed_snapshots(dt.date(2021, 1, 1), dt.datetime(2021, 10, 1)) == []
 
 
 def test_abt_snapshots_emitted_when_closed(spark, scratch):
