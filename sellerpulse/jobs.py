@@ -271,6 +271,7 @@ def _score_run(spark: SparkSession, lake: str, name: str) -> scoring.ScoreRun:
 
 
 def score_churn(spark: SparkSession, lake: str) -> DataFrame:
+    """Split, fit, evaluate and score every ABT row; also writes the score table."""
     return _score_run(spark, lake, "score_churn").scores()
 
 
@@ -313,23 +314,21 @@ def feature_matrix(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def fit_tree_bounded(spark: SparkSession, lake: str) -> DataFrame:
+    """Leaves of a depth-10 tree fitted on every ABT row."""
     abt = _stored_abt(spark, lake, "fit_tree_bounded")
     model = tree.fit_tree(abt, schemas.FEATURES, max_depth=scoring.DIAGNOSE_DEPTH)
     return tree.describe_leaves(model, abt)
 
 
-def _full_tree(spark: SparkSession, lake: str, name: str):
-    run = _score_run(spark, lake, name)
-    return run
-
-
 def fit_tree_full(spark: SparkSession, lake: str) -> DataFrame:
-    run = _full_tree(spark, lake, "fit_tree_full")
+    """Leaves of the unlimited-depth tree of `score_churn`, described over its training rows."""
+    run = _score_run(spark, lake, "fit_tree_full")
     return tree.describe_leaves(run.model, run.train)
 
 
 def predict_probability(spark: SparkSession, lake: str) -> DataFrame:
-    run = _full_tree(spark, lake, "predict_probability")
+    """Churn and stay score of every ABT row from the unlimited-depth tree."""
+    run = _score_run(spark, lake, "predict_probability")
     return run.scored.select(
         "snapshot_month",
         "seller_id",
@@ -339,11 +338,13 @@ def predict_probability(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def predict_class(spark: SparkSession, lake: str) -> DataFrame:
-    run = _full_tree(spark, lake, "predict_class")
+    """Majority class of each ABT row's leaf (a tie gives 0), with its churn score."""
+    run = _score_run(spark, lake, "predict_class")
     return run.scored.select("snapshot_month", "seller_id", "churn_score", "predicted")
 
 
 def feature_importances(spark: SparkSession, lake: str) -> DataFrame:
+    """Normalised impurity decrease per feature in the depth-10 tree."""
     abt = _stored_abt(spark, lake, "feature_importances")
     model = tree.fit_tree(abt, schemas.FEATURES, max_depth=scoring.DIAGNOSE_DEPTH)
     return tree.importance_frame(spark, model)
