@@ -1,0 +1 @@
+"""Seller-churn analytics on marketplace data, written as PySpark jobs."""

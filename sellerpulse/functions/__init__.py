@@ -1,0 +1 @@
+"""Calendar, window bounds and casts used by the jobs."""

@@ -1,0 +1 @@
+"""End-to-end jobs: building the ABT, scoring and diagnosing churn."""

@@ -1,0 +1 @@
+"""Schemas, lake reads, stored tables and JDBC sources and sinks."""
