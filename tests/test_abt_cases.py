@@ -181,3 +181,15 @@ def test_max_snapshot_of_empty_abt_is_an_error(spark):
     empty = spark.createDataFrame([], schemas.ABT)
     with pytest.raises(ValueError):
         reports.max_snapshot(empty)
+
+
+@pytest.mark.parametrize("start,end", [("2017-01-15", "2017-03-10"), ("2016-12-31", "2017-02-01"), ("2017-01-01", "2017-02-01")])
+def test_active_sellers_by_cells_equal_the_direct_window_join(spark, inputs, start, end):
+    from sellerpulse.functions import calendar
+    from sellerpulse.operators import sales, windows
+
+    o, i, _ = inputs
+    fast = rollup.active_sellers(o, i, start, end)
+    sold = sales.join_order_items(o, i, span=calendar.overall_span(start, end))
+    direct = features.active_sellers(windows.join_snapshot_windows(sold, calendar.calendar_months(spark, start, end)))
+    assert rows(fast.collect()) == rows(direct.collect())
