@@ -11,13 +11,20 @@ def test_run_folders_live_below_the_shared_root(spark):
     assert a.startswith(root + "/sellerpulse/job-") and a != b
 
 
-def test_missing_shared_root_is_an_error(spark):
-    saved = spark.conf.get(session.CHECKPOINT_KEY, None)
-    spark.conf.unset(session.CHECKPOINT_KEY)
-    try:
-        if spark.sparkContext.getConf().get(session.CHECKPOINT_KEY, None) is None:
-            with pytest.raises(ValueError):
-                session.shared_root(spark)
-    finally:
-        if saved is not None:
-            spark.conf.set(session.CHECKPOINT_KEY, saved)
+class _Unset:
+    """A stand-in session on which no shared folder is configured."""
+
+    class conf:
+        @staticmethod
+        def get(key, default=None):
+            return default
+
+    class sparkContext:
+        @staticmethod
+        def getConf():
+            return _Unset.conf
+
+
+def test_missing_shared_root_is_an_error():
+    with pytest.raises(ValueError):
+        session.shared_root(_Unset)
