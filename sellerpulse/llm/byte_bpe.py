@@ -77,7 +77,7 @@ def tokenizer(ranks: bytes) -> Tokenizer:
     return made
 
 
-def _encoded(ranks: bytes):
+def _encoded(ranks: bytes, keep_text: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = tokenizer(ranks), {}
         for batch in batches:
@@ -93,14 +93,15 @@ def _encoded(ranks: bytes):
                 ends = np.cumsum([0, *(sum(len(known[u]) for u in own) for own in units)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(known[u] for own in units for u in own), np.int32, ends[-1])
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+                yield (part if keep_text else part.select(["doc_id"])).append_column("ids", lists)
 
     return rows
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """(doc_id, ids) for every document."""
-    return texts(docs).mapInArrow(_encoded(ranks), "doc_id long, ids array<int>")
+def encode(docs: DataFrame, ranks: bytes, keep_text: bool = False) -> DataFrame:
+    """(doc_id, ids) for every document, with its text between them if wanted."""
+    schema = "doc_id long, text string, ids array<int>" if keep_text else "doc_id long, ids array<int>"
+    return texts(docs).mapInArrow(_encoded(ranks, keep_text), schema)
 
 
 def character_offsets(ids: np.ndarray, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import byte_bpe, exact_dedup, sharding
+from sellerpulse.llm import byte_bpe, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding
 from sellerpulse.llm.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -18,6 +18,16 @@ def tokenizer_ranks(spark: SparkSession, folder: str | None = None) -> bytes:
     return byte_bpe.read_ranks(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
 
 
+def remainder(of: int) -> Column:
+    """A number from 0 to of - 1 for each doc_id, to set documents aside for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent."""
+    return minhash_dedup.near_groups(read(spark, root, "documents"), shingle=3, percent=85)
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents repeat an earlier one, white space aside."""
     return exact_dedup.exact_groups(read(spark, root, "documents"))
@@ -40,3 +50,34 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_by_bytes(read(spark, root, "documents")).withColumns(
         {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
     )
+
+
+DIMENSIONS = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.TOPIC}
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents sampled so that sources, languages and topics meet their target weights."""
+    return mixing.mix(read(spark, root, "documents"), DIMENSIONS)[0]
+
+
+QUALITY_THRESHOLD = 0.3
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good, learned from four fifths of the documents."""
+    docs = read(spark, root, "documents")
+    network = quality.train(docs, read(spark, root, "labels"), remainder(5) != 0)
+    return quality.score(docs, network).select(
+        "doc_id",
+        (remainder(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that repeat an earlier one, and how much went."""
+    docs = read(spark, root, "documents").withColumn("chars_before", F.coalesce(F.length("text"), F.lit(0)))
+    rest = line_dedup.drop_repeated(docs.select("doc_id", "text", "chars_before"))
+    removed = F.col("chars_before") - F.coalesce(F.length("text"), F.lit(0))
+    return rest.select("doc_id", "text", removed.alias("chars_removed"))

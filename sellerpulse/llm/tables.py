@@ -18,6 +18,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def spare(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh table in the cluster's shared folder and read it back.
 
@@ -28,6 +36,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def block_pairs(rows: DataFrame, key: str, row_id: str, size: int) -> DataFrame:
+    """Divide the comparison of all rows of a group into tasks of bounded size.
+
+    `rows` has the group's size in column `n`. Every group is cut into parts of about `size`
+    rows; each pair of parts (i, j), i <= j, is one block, and a row goes to every block of
+    its part. Adds `part`, `i` and `j`; group by key, i and j to compare part i with part j.
+    """
+    parts = F.ceil(F.col("n") / size)
+    cut = rows.withColumn("part", F.pmod(F.xxhash64(F.col(row_id), F.lit(3)), parts))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    return cut.withColumn("other", other).select(
+        *rows.columns, "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")
+    )
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of an undirected graph given as edges (a, b).
 

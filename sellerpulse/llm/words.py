@@ -78,7 +78,7 @@ def split(column: pa.Array) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     while len(_powers[0]) <= len(data):
         for i, base in enumerate((_BASE, _INVERSE)):
-            _powers[i] = np.concatenate([_powers[i], _powers[i] * (_powers[i][-1] * base)])
+            _powers[i] = np.concatenate([_powers[i], _powers[i] * (_powers[i][-1:] * base)])
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _powers[1][starts])
