@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import byte_bpe, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding
+from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding
 from sellerpulse.llm.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -81,3 +81,8 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     rest = line_dedup.drop_repeated(docs.select("doc_id", "text", "chars_before"))
     removed = F.col("chars_before") - F.coalesce(F.length("text"), F.lit(0))
     return rest.select("doc_id", "text", removed.alias("chars_removed"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_dedup.near_vectors(read(spark, root, "embeddings"))
