@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The pattern always begins a new piece at a lone space, so texts can be cut there first.
 UNIT_START = re.compile(r"(?<=\S)(?= \S)")
 #: Distinct units whose ids a task remembers, and units given to the library at once.
-KNOWN_UNITS, BATCH_UNITS = 400_000, 10_000
+KNOWN_UNITS, BATCH_UNITS = 100_000, 10_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
