@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding
+from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding, toxicity
 from sellerpulse.llm.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,3 +86,19 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return embedding_dedup.near_vectors(read(spark, root, "embeddings"))
+
+
+TOXIC_THRESHOLD = 0.7
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, with its toxic passages, learned from two thirds of them."""
+    docs = read(spark, root, "documents")
+    model = toxicity.train(docs, read(spark, root, "labels"), remainder(3) != 1)
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        (remainder(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_THRESHOLD).cast("int").alias("predicted"),
+        "passages",
+    )

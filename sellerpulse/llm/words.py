@@ -83,3 +83,12 @@ def split(column: pa.Array) -> Words:
     np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _powers[1][starts])
     return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
+
+
+def heads(words: Words, size: int) -> np.ndarray:
+    """The first `size` bytes of each word, eight at most, as one number."""
+    padded = np.concatenate([words.data, np.zeros(size, np.uint8)])
+    found = np.zeros(len(words.starts), np.uint64)
+    for k in range(size):
+        found |= np.where(words.starts + k < words.ends, padded[words.starts + k], 0).astype(np.uint64) << np.uint64(8 * k)
+    return found
