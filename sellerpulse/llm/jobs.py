@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, minhash_dedup, mixing, quality, sharding, toxicity
+from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, language_model, line_dedup, minhash_dedup, mixing, quality, sharding, toxicity
 from sellerpulse.llm.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -102,3 +102,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= TOXIC_THRESHOLD).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probabilities of all documents by a trained model and by word frequencies."""
+    found = language_model.scores(read(spark, root, "documents"), remainder(7) != 2, tokenizer_ranks(spark))
+    return found.withColumn("held_out", remainder(7) == 2)
