@@ -52,12 +52,14 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-DIMENSIONS = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.TOPIC}
+def dimensions() -> dict[str, Column]:
+    """What the mix of documents is balanced by."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic()}
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics meet their target weights."""
-    return mixing.mix(read(spark, root, "documents"), DIMENSIONS)[0]
+    return mixing.mix(read(spark, root, "documents"), dimensions())[0]
 
 
 QUALITY_THRESHOLD = 0.3

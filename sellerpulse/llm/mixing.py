@@ -27,15 +27,22 @@ LISTED = 200
 POWER = 0.95
 SEED = 23
 
-TEXT = F.coalesce("text", F.lit(""))
-#: What a text is mainly about, as far as its form tells.
-TOPIC = (
-    F.when(TEXT.contains("License") | TEXT.contains("Copyright"), "licence")
-    .when(TEXT.contains(" | "), "table")
-    .when(TEXT.contains("@") | TEXT.contains("http"), "contact")
-    .otherwise("prose")
-)
-WORDS = (F.length(TEXT) - F.length(F.replace(TEXT, F.lit(" "))) + 1).cast("long")
+
+def topic() -> Column:
+    """What a text is mainly about, as far as its form tells."""
+    text = F.coalesce("text", F.lit(""))
+    return (
+        F.when(text.contains("License") | text.contains("Copyright"), "licence")
+        .when(text.contains(" | "), "table")
+        .when(text.contains("@") | text.contains("http"), "contact")
+        .otherwise("prose")
+    )
+
+
+def word_count() -> Column:
+    """Words of a text, counted by its spaces."""
+    text = F.coalesce("text", F.lit(""))
+    return (F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long")
 
 
 def rake(cells: list[tuple], words: np.ndarray, power: float = POWER, rounds: int = 500) -> np.ndarray:
@@ -56,8 +63,9 @@ def rake(cells: list[tuple], words: np.ndarray, power: float = POWER, rounds: in
     return wanted
 
 
-def mix(docs: DataFrame, dimensions: dict[str, Column], words: Column = WORDS, power: float = POWER) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, dimensions: dict[str, Column], words: Column | None = None, power: float = POWER) -> tuple[DataFrame, DataFrame]:
     """The documents kept, and the table of combinations: words had, words wanted, probability."""
+    words = word_count() if words is None else words
     spark, names = docs.sparkSession, [f"d{i}" for i in range(len(dimensions))]
     keyed = docs.select(*[c.cast("string").alias(n) for n, c in zip(names, dimensions.values(), strict=True)], words.alias("words"))
     listed = []

@@ -116,6 +116,7 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
 
 def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good texts among the unlabelled, from scores of texts not fitted on."""
+    good, unlabelled = (np.random.default_rng(13).permutation(x) for x in (good, unlabelled))
     half, other = len(good) // 2, len(unlabelled) // 2
     ranker = fit(good[:half], unlabelled[:other], 0.5, steps=600)
     p, u = np.sort(ranker.score(good[half:])), np.sort(ranker.score(unlabelled[other:]))
