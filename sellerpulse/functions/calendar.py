@@ -23,10 +23,6 @@ from pyspark.sql import types as T
 OBSERVATION_MONTHS = 6
 OUTCOME_MONTHS = 3
 
-# Largest calendar accepted: 100 years of monthly snapshots. The calendar and
-# its per-month expansion are broadcast, so their size must stay bounded.
-MAX_SNAPSHOTS = 1200
-
 
 def parse_date(text: str | dt.date) -> dt.date:
     """Parse an ISO `YYYY-MM-DD` date, raising ValueError on anything else."""
@@ -62,13 +58,12 @@ def snapshot_dates(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
     last = parse_date(end)
     if first > last:
         raise ValueError(f"start {first} is after end {last}")
-    dates = [first]
-    while dates[-1] < last:
-        nxt = add_months(dates[-1].replace(day=1), 1)
-        dates.append(nxt)
-        if len(dates) > MAX_SNAPSHOTS:
-            raise ValueError(f"range {first} to {last} has more than {MAX_SNAPSHOTS} snapshots")
-    return dates
+    if first == last:
+        return [first]
+    # Months since year 0; the last snapshot is the first day of a month not before `last`.
+    start_month, end_month = (d.year * 12 + d.month - 1 for d in (first, last))
+    later = range(start_month + 1, end_month + 1 + (last.day > 1))
+    return [first, *(dt.date(m // 12, m % 12 + 1, 1) for m in later)]
 
 
 def checked_dates(dates) -> list[dt.date]:
@@ -76,8 +71,6 @@ def checked_dates(dates) -> list[dt.date]:
     days = sorted({parse_date(d) for d in dates})
     if not days:
         raise ValueError("no snapshot dates given")
-    if len(days) > MAX_SNAPSHOTS:
-        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshots")
     if len({month_key(d) for d in days}) != len(days):
         raise ValueError("two snapshots share a month")
     return days
@@ -211,7 +204,5 @@ def closed_snapshots(
     days = []
     while window_bounds(day, observation_months, outcome_months)[2] < latest:
         days.append(day)
-        if len(days) > MAX_SNAPSHOTS:
-            raise ValueError(f"more than {MAX_SNAPSHOTS} closed snapshots")
         day = add_months(day.replace(day=1), 1)
     return days

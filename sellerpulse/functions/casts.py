@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 def cast_timestamp(text: Column, name: str = "timestamp") -> Column:
     """ISO text such as `2022-01-31 08:15:00` as a timestamp without time zone.
 
-    NULL stays NULL. Text that is not a valid timestamp fails the job, whatever
-    the session's ANSI setting, rather than turning silently into NULL.
+    NULL stays NULL. Text that is not a complete valid timestamp in just this form fails
+    the job, whatever the session's ANSI setting: an incomplete one such as `2022-01`
+    or one with a zone offset must not pass for another time.
     """
     parsed = text.try_cast("timestamp_ntz")
     return F.when(
-        text.isNotNull() & parsed.isNull(),
+        text.isNotNull() & ~render_timestamp(parsed).eqNullSafe(text),
         F.raise_error(F.concat(F.lit(f"invalid {name} text: "), text)),
     ).otherwise(parsed)
 

@@ -121,9 +121,9 @@ def active_sellers(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def join_future_activity(spark: SparkSession, lake: str) -> DataFrame:
-    return features.join_future_activity(
-        seller_features(spark, lake), active_sellers(spark, lake)
-    )
+    """Each seller of each snapshot, and whether it sells later: that is, has not churned."""
+    panel = _panel(spark, lake)
+    return panel.select("snapshot_month", "seller_id", (F.col("churned") == 0).alias("active_later"))
 
 
 def churn_label(spark: SparkSession, lake: str) -> DataFrame:
@@ -199,11 +199,11 @@ def max_snapshot(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, lake: str) -> DataFrame:
-    return splits.latest_snapshot(_abt(spark, lake))
+    return splits.latest_snapshot(_stored_abt(spark, lake, "latest_snapshot"))
 
 
 def earlier_snapshots(spark: SparkSession, lake: str) -> DataFrame:
-    return splits.earlier_snapshots(_abt(spark, lake))
+    return splits.earlier_snapshots(_stored_abt(spark, lake, "earlier_snapshots"))
 
 
 def exclude_columns(spark: SparkSession, lake: str) -> DataFrame:
@@ -247,8 +247,10 @@ def sink_append(spark: SparkSession, lake: str) -> DataFrame:
     """Append the 2022-01 snapshot twice to a new table and return the table's rows."""
     path = new_run_folder(spark, "sink_append") + "/abt"
     rows = _abt(spark, lake, SLICE_SNAPSHOT, SLICE_SNAPSHOT)
-    abt_plan.append_abt(rows, path)
-    abt_plan.append_abt(rows, path)
+    built = new_run_folder(spark, "sink_append") + "/abt"
+    abt_plan.append_abt(rows, built)
+    for _ in range(2):
+        abt_plan.append_abt(tables.table_scan(spark, built), path)
     return tables.table_scan(spark, path)
 
 

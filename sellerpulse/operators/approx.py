@@ -19,6 +19,8 @@ from sellerpulse.operators import features, rollup, sales
 # HyperLogLog sketches with 2^12 buckets: relative error about 1.6%, so almost
 # every estimate lies within 5% of the exact count.
 SKETCH_LG_K = 12
+# There are few sketches of sellers, one per time cell, so they can be finer (0.8% standard error).
+SELLER_LG_K = 14
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 QUANTILE_ACCURACY = 10000
 
@@ -76,7 +78,7 @@ def approx_active_sellers(
     per_cell = (
         sold.where(F.col("seller_id").isNotNull())
         .groupBy("cell", "obs_first", "obs_last", "out_first", "out_last")
-        .agg(F.hll_sketch_agg("seller_id", SKETCH_LG_K).alias("sellers_hll"))
+        .agg(F.hll_sketch_agg("seller_id", SELLER_LG_K).alias("sellers_hll"))
     )
 
     def count_over(first: str, last: str, name: str) -> DataFrame:

@@ -31,7 +31,12 @@ FEATURES_COL = "_features"
 LEAF_COL = "_leaf"
 # MLlib's deepest tree; a tree "without depth limit" stops here at the latest.
 MAX_ENGINE_DEPTH = 30
-MAX_BINS = 256
+# Thresholds considered per feature. Up to MAX_BINS squared rows MLlib draws them from
+# all rows, beyond that from a sample.
+MAX_BINS = 16_384
+# Rows are dealt to so many partitions by their values before fitting, in a fixed order,
+# so that the same rows give the same tree however they were partitioned before.
+FIT_PARTITIONS = 64
 TREE_SEED = 144
 
 
@@ -125,7 +130,9 @@ def fit_tree(
     """Fit a Gini-equivalent tree of depth at most `max_depth` on `train`."""
     if max_depth > MAX_ENGINE_DEPTH:
         raise ValueError(f"MLlib trees are at most {MAX_ENGINE_DEPTH} deep")
-    data = model_inputs(train, features).withColumn("_label", F.col(label).cast("double"))
+    values = [*features, label]
+    dealt = train.select(*values).repartition(FIT_PARTITIONS, *values).sortWithinPartitions(*values)
+    data = model_inputs(dealt, features).withColumn("_label", F.col(label).cast("double"))
     regressor = DecisionTreeRegressor(
         featuresCol=FEATURES_COL,
         labelCol="_label",

@@ -135,7 +135,8 @@ def rebuild_months(
     Partitions of other months are not touched, so re-running is idempotent.
     """
     abt = build_abt(orders, items, sellers, start, end)
-    tables.replace_partitions(abt, path, tables.PARTITION_COLUMN)
+    months = [calendar.month_key(d) for d in calendar.snapshot_dates(start, end)]
+    tables.replace_partitions(abt, path, tables.PARTITION_COLUMN, months)
 
 
 LOG_FOLDER = "_snapshot_log"
@@ -154,7 +155,9 @@ def completed_months(spark: SparkSession, path: str) -> set[str]:
     """Snapshot months recorded as completely written to the table at `path`."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(snapshot_log(spark, path))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not tables.is_missing(error):
+            raise
         return set()
     return {r[0] for r in log.select("snapshot_month").distinct().collect()}
 
@@ -186,8 +189,8 @@ def build_abt_resumable(
     batches = [pending[i : i + batch_snapshots] for i in range(0, len(pending), batch_snapshots)]
     for batch in batches[:max_batches] if max_batches is not None else batches:
         abt = build_abt(orders, items, sellers, dates=batch)
-        tables.replace_partitions(abt, path, tables.PARTITION_COLUMN)
         months = [calendar.month_key(d) for d in batch]
+        tables.replace_partitions(abt, path, tables.PARTITION_COLUMN, months)
         marks = spark.createDataFrame(
             [(m, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for m in months], LOG_SCHEMA
         )

@@ -112,7 +112,7 @@ def diagnose_tree(abt: DataFrame, max_depth: int = DIAGNOSE_DEPTH) -> DiagnoseRu
     predictions = model.score(abt).withColumn(
         "predicted", tree.predicted_class(F.col("churn_score"))
     )
-    confusion = evaluation.confusion_matrix(predictions, schemas.LABEL, "predicted")
+    confusion = evaluation.confusion_matrix(predictions, schemas.LABEL, "predicted", (0, 1))
     importances = tree.importance_frame(spark, model)
     for name, value in model.importances():
         log.info("importance %s: %.4f", name, value)

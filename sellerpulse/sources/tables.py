@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -38,14 +38,31 @@ def sink_replace(df: DataFrame, path: str, partition_by: str | None = None) -> N
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN) -> None:
-    """Replace only the partitions present in `df`; every other partition is left as it is."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN, values: Iterable[str] = ()
+) -> None:
+    """Replace the partitions present in `df`; others are left as they are.
+
+    Partitions named in `values` for which `df` has no row are left without rows.
+    """
+    values, seen = list(values), Observation()
+    if values:
+        counts = [F.count(F.when(F.col(partition_by) == v, 1)).alias(v) for v in values]
+        df = df.observe(seen, *counts)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
     )
+    for value in [v for v in values if not seen.get.get(v)]:
+        nothing = df.sparkSession.createDataFrame([], df.drop(partition_by).schema)
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def table_scan(
@@ -61,7 +78,9 @@ def table_scan(
     """
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         # A table that was never written has no rows yet.
         return spark.createDataFrame([], schema)
     df = df.select(*[f.name for f in schema.fields])
