@@ -6,9 +6,14 @@ so any text can be scored. Windows of WINDOW ids overlap by half; a window score
 second half, so every id is scored once, with at least half a window before it where the text
 has as much. Windows are scored in batches, with later ids and those of other texts masked.
 
-The model is fitted on a sample of training texts of bounded size. The baseline it is compared
-with, word frequencies with one added, is counted over all training texts: the commonest words
-go to every task, the long tail is joined. Null texts count as empty and have only the end.
+The model is first fitted on a sample of training texts of bounded size. From there, every
+partition goes on with one in ONE_IN of its own training texts, and what they learned is
+averaged, so the model sees more of a larger corpus. Its chance of a word is then mixed with the
+word's frequency in all training texts, which knows the names and terms that subwords must spell.
+
+The baseline that the model is compared with, word frequencies with one added, is counted over
+all training texts: the commonest words go to every task, the long tail is joined. Null texts
+count as empty and have only the end.
 """
 
 from __future__ import annotations
@@ -29,8 +34,13 @@ SUBWORDS, WIDTH, WINDOW = 1023, 24, 32
 HALF = WINDOW // 2
 #: An id is predicted in two steps: its group of GROUP ids, then its place in there.
 GROUP = 32
-#: Training texts the model is fitted on, and words whose frequency every task knows.
+#: Training texts the model is first fitted on, and words whose frequency every task knows.
 SAMPLE, COMMON = 2_000, 1 << 17
+#: Share of the training texts that partitions learn from afterwards, and how fast.
+ONE_IN, RATE = 16, 0.002
+BATCH = 128
+#: Weight of the attention model's chance of a word; the rest is the word's frequency.
+ATTENTION = 0.75
 KNOWN_WORDS = 100_000
 LATER = np.triu(np.full((HALF, WINDOW), -1e9, np.float32), HALF + 1)
 
@@ -42,8 +52,8 @@ class SubwordReader:
         self.encoder = tokenizer(b"\n".join(ranks.splitlines()[:SUBWORDS]))
         self.known: dict[int, list[int]] = {}
 
-    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, with the end (SUBWORDS) closing each text, and where each text begins."""
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, with the end (SUBWORDS) closing each text; where each text begins; ids per word."""
         distinct, place, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > KNOWN_WORDS:
@@ -60,7 +70,7 @@ class SubwordReader:
         ends = np.cumsum(own)
         ids = flat[np.repeat((np.cumsum(size) - size)[back] - (ends - own), own) + np.arange(own.sum())]
         begins = np.concatenate([[0], ends])[words.first]
-        return np.insert(ids, begins[1:], SUBWORDS), begins + np.arange(len(begins))
+        return np.insert(ids, begins[1:], SUBWORDS), begins + np.arange(len(begins)), own
 
 
 def windows(ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,45 +157,95 @@ def slopes(model: dict[str, np.ndarray], read: np.ndarray, target: np.ndarray) -
     return found
 
 
-def fit(read: np.ndarray, target: np.ndarray, steps: int = 2000, batch: int = 128) -> dict[str, np.ndarray]:
-    """Train with Adam on random windows."""
+class Learner:
+    """Improves a copy of a model step by step (Adam)."""
+
+    def __init__(self, model: dict[str, np.ndarray]):
+        self.model = {k: v.copy() for k, v in model.items()}
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
+        self.steps = 0
+
+    def step(self, read: np.ndarray, target: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        for k, slope in slopes(self.model, read, target).items():
+            self.first[k] += 0.1 * (slope - self.first[k])
+            self.second[k] += 0.01 * (slope**2 - self.second[k])
+            mean, spread = self.first[k] / (1 - 0.9**self.steps), self.second[k] / (1 - 0.99**self.steps)
+            self.model[k] -= rate * mean / (np.sqrt(spread) + 1e-8)
+
+
+def fit(read: np.ndarray, target: np.ndarray, steps: int = 2000) -> dict[str, np.ndarray]:
+    """Train a new model on random windows."""
     random = np.random.default_rng(31)
-    model = start(random)
-    first, second = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
+    learner = Learner(start(random))
     for step in range(1, steps + 1 if len(read) else 1):
-        some = random.integers(len(read), size=batch)
-        rate = 0.01 * min(step / 50, 1) * (1 - 0.95 * step / steps)
-        for k, slope in slopes(model, read[some], target[some]).items():
-            first[k] += 0.1 * (slope - first[k])
-            second[k] += 0.01 * (slope**2 - second[k])
-            model[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-    return model
+        some = random.integers(len(read), size=BATCH)
+        learner.step(read[some], target[some], 0.01 * min(step / 50, 1) * (1 - 0.95 * step / steps))
+    return learner.model
 
 
-def text_scores(model: dict[str, np.ndarray], ids: np.ndarray, begins: np.ndarray, batch: int = 256) -> np.ndarray:
-    """log10 probability of each text."""
-    read, target = windows(ids, begins)
-    found = np.concatenate([forward(model, read[i : i + batch], target[i : i + batch])[0].sum(1, dtype=float) for i in range(0, len(read), batch)])
-    text = np.repeat(np.arange(len(begins) - 1), -(-np.diff(begins) // HALF))
-    return np.bincount(text, found, minlength=len(begins) - 1) / np.log(10)
+def packed(model: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in model.values()])
 
 
-def train(docs: DataFrame, learn: Column, ranks: bytes, sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Fit on the `sample` training documents with the lowest hashed ids."""
-    ids = docs.where(learn).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(37)), "doc_id").limit(sample)
+def unpacked(numbers: np.ndarray) -> dict[str, np.ndarray]:
+    shapes = {k: v.shape for k, v in start(np.random.default_rng(31)).items()}
+    parts = np.split(numbers.astype(np.float32), np.cumsum([np.prod(s) for s in shapes.values()])[:-1])
+    return {k: part.reshape(s) for (k, s), part in zip(shapes.items(), parts, strict=True)}
 
+
+def id_scores(model: dict[str, np.ndarray], ids: np.ndarray, begins: np.ndarray, batch: int = 256) -> np.ndarray:
+    """Natural log-probability of each id."""
+    read, target = windows(ids, begins)
+    found = [forward(model, read[i : i + batch], target[i : i + batch])[0] for i in range(0, len(read), batch)]
+    return np.concatenate(found)[target >= 0]
+
+
+def _fitted(ranks: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SubwordReader(ranks)
+        found = [windows(*reader.read(split(part.column("text")))[:2]) for batch in batches for part in slices(batch)]
+        if found:
+            model = fit(*(np.concatenate(x) for x in zip(*found, strict=True)))
+            yield _as_row(1, model)
+
+    return rows
+
+
+def _refined(ranks: bytes, model: dict[str, np.ndarray]):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, learner, random, seen = SubwordReader(ranks), Learner(model), np.random.default_rng(41), 0
         for batch in batches:
             for part in slices(batch):
-                found, begins = reader.read(split(part.column("text")))
-                own = [found[a:b].astype(np.int16).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "ids"])
+                read, target = windows(*reader.read(split(part.column("text")))[:2])
+                order = random.permutation(len(read))
+                for i in range(0, len(read), BATCH):
+                    learner.step(read[order[i : i + BATCH]], target[order[i : i + BATCH]], RATE)
+                seen += len(read)
+        if seen:
+            yield _as_row(seen, learner.model)
+
+    return rows
+
 
-    table = texts(docs).join(F.broadcast(ids), "doc_id", "left_semi").mapInArrow(rows, "doc_id long, ids binary").toArrow().sort_by("doc_id")
-    lists = [np.frombuffer(x.as_buffer(), np.int16).astype(np.int64) for x in table.column("ids")]
-    begins = np.cumsum([0, *map(len, lists)])
-    return fit(*windows(np.concatenate(lists), begins)) if lists else fit(np.zeros((0, WINDOW), int), np.zeros((0, HALF), int))
+def _as_row(seen: int, model: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([packed(model)], pa.list_(pa.float32()))], ["seen", "numbers"])
+
+
+def train(docs: DataFrame, learn: Column, ranks: bytes, sample: int = SAMPLE) -> dict[str, np.ndarray]:
+    """Fit on the `sample` training documents with the lowest hashed ids, then refine on a share of all."""
+    taught, schema = docs.where(learn), "seen long, numbers array<float>"
+    ids = taught.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(37)), "doc_id").limit(sample)
+    first = texts(docs).join(F.broadcast(ids), "doc_id", "left_semi").repartition(1).sortWithinPartitions("doc_id", "text")
+    fitted = first.mapInArrow(_fitted(ranks), schema).collect()
+    if not fitted:
+        return start(np.random.default_rng(31))
+    model = unpacked(np.array(fitted[0].numbers))
+    share = texts(taught.where(F.pmod(F.xxhash64("doc_id", F.lit(41)), F.lit(ONE_IN)) == 0))
+    learned = share.mapInArrow(_refined(ranks, model), schema).select("seen", F.posexplode("numbers").alias("place", "number"))
+    mean = F.sum(F.col("seen") * F.col("number")) / F.sum("seen")
+    numbers = learned.groupBy("place").agg(mean.alias("mean")).toArrow().sort_by("place").column("mean").to_numpy()
+    return unpacked(numbers) if len(numbers) else model
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +255,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(times)], ["word", "n"])
 
 
+def mixed(attention: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """log10 of the weighted mean of two chances, given as natural and as decimal logarithm."""
+    return np.logaddexp(attention + np.log(ATTENTION), frequency * np.log(10) + np.log(1 - ATTENTION)) / np.log(10)
+
+
 def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score."""
     taught = docs.where(learn)
@@ -216,7 +281,13 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                 text = np.repeat(np.arange(part.num_rows), size)
                 at = np.searchsorted(common_words, hashes).clip(0, max(len(common_words) - 1, 0))
                 known = common_words[at] == hashes if len(common_words) else np.zeros(len(hashes), bool)
-                base = np.bincount(text[known], log(common_counts[at[known]]), minlength=part.num_rows) + log(ends)
+                count = np.where(known, common_counts[at], 0) if len(common_words) else np.zeros(len(hashes))
+                base = np.bincount(text[known], log(count[known]), minlength=part.num_rows) + log(ends)
+                ids, begins, own = reader.read(read)
+                summed = np.concatenate([[0], np.cumsum(id_scores(model, ids, begins))])
+                after = np.cumsum(own) + text  # one end for each text before
+                word = mixed(summed[after] - summed[after - own], log(count))
+                end = mixed(summed[begins[1:]] - summed[begins[1:] - 1], log(ends))
                 rare = np.cumsum([0, *np.bincount(text[~known], minlength=part.num_rows)])
                 columns = {
                     "doc_id": part.column("doc_id"),
@@ -224,7 +295,7 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                     "n_tokens": pa.array(size + 1),
                     "n_known": pa.array(np.bincount(text[known], minlength=part.num_rows) + int(ends > 0)),
                     "base_score": pa.array(base),
-                    "score": pa.array(text_scores(model, *reader.read(read))),
+                    "score": pa.array(np.bincount(text, word, minlength=part.num_rows) + end),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known])),
                 }
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])

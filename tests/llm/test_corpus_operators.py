@@ -4,14 +4,18 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sellerpulse.llm import (
     byte_bpe,
     embedding_dedup,
     exact_dedup,
+    jobs,
+    language_model,
     line_dedup,
     minhash_dedup,
     mixing,
@@ -149,3 +153,40 @@ def test_quality_network_ignores_missing_labels():
     network = quality.fit(good[:1500], unlabelled, prior, steps=400)
     assert 0.6 < prior < 0.9
     assert (network.score(bad[500:]) < 0.5).mean() > 0.95 and (network.score(good[1500:]) > 0.5).mean() > 0.95
+
+
+def test_windows_score_every_id_once_and_look_only_back():
+    random = np.random.default_rng(5)
+    begins = np.array([0, 1, 40, 41, 141])
+    ids = random.integers(language_model.SUBWORDS, size=begins[-1])
+    ids[begins[1:] - 1] = language_model.SUBWORDS
+    model = language_model.start(random)
+    found = language_model.id_scores(model, ids, begins)
+    assert len(found) == len(ids) and (found < 0).all()
+    changed = ids.copy()
+    changed[100:] = 7
+    again = language_model.id_scores(model, changed, begins)
+    np.testing.assert_allclose(again[:100], found[:100], rtol=1e-4)
+    assert not np.allclose(again[100:], found[100:])
+    for k, v in language_model.unpacked(language_model.packed(model)).items():
+        np.testing.assert_array_equal(v, model[k])
+
+
+def test_language_model_against_counted_words(spark, docs, texts):
+    """Made-up rounds of the same words in the same order are there for the model to learn."""
+    ring = sentence(random.Random(8), 12).split()
+    ordered = {100 + i: " ".join((ring * 8)[i % 12 :][:70]) for i in range(60)}
+    learn = F.col("doc_id") % 5 != 0
+    both = docs.select("doc_id", "text").union(spark.createDataFrame([*ordered.items()], "doc_id long, text string"))
+    found = language_model.scores(both, learn, jobs.tokenizer_ranks(spark)).toPandas().set_index("doc_id")
+    # None stands for the end of a text.
+    rows = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t in (texts | ordered).items()}
+    counts = Counter(w for i, words in rows.items() if i % 5 for w in words)
+    total = sum(counts.values())
+    assert sorted(found.index) == sorted(rows) and set(found.train_tokens) == {total}
+    for doc_id, words in rows.items():
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert found.n_tokens[doc_id] == len(words) and found.n_known[doc_id] == sum(counts[w] > 0 for w in words)
+        assert abs(found.base_score[doc_id] - base) < 1e-6 * len(words)
+    unseen = [i for i in ordered if i % 5 == 0]
+    assert (found.score[unseen] > 0.5 * found.base_score[unseen]).all()
