@@ -5,6 +5,7 @@ from decimal import Decimal
 from helpers import rows, ts
 from sellerpulse.operators import sales
 from sellerpulse.plans import abt as abt_plan
+from sellerpulse.session import RECOMMENDED_CONF
 from sellerpulse.sources import schemas
 from sellerpulse.functions import calendar
 from sellerpulse.streaming import ingest, sales_state
@@ -98,3 +99,15 @@ def test_abt_snapshots_emitted_when_closed(spark, scratch):
     from sellerpulse.sources import tables
 
     assert rows(tables.table_scan(spark, job + "/abt").collect()) == rows(want.collect())
+
+
+def test_join_state_can_be_kept_on_disk(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    job = scratch + "/job"
+    before = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        run_twice(spark, scratch, lambda o, i: sales_state.active_sellers_by_month(spark, o, i, job))
+    finally:
+        spark.conf.set(key, before)
+    assert rows(sales_state.read_active_sellers_by_month(spark, job).collect()) == rows([("2022-01", 1), ("2022-02", 2)])
