@@ -12,7 +12,8 @@ joined by a 0/1 indicator of missingness, so the tree can still send missing
 values their own way; an indicator's importance is added to its feature's.
 
 Training is distributed: executors build split histograms per tree level and
-only the fitted tree (a few thousand nodes at most) lives on the driver.
+only the fitted tree lives on the driver. Without a depth limit it can have a
+leaf for every few training rows; limit the depth on very large tables.
 """
 
 from __future__ import annotations
@@ -185,7 +186,7 @@ def describe_leaves(tree: ChurnTree, rows: DataFrame, label: str = schemas.LABEL
         )
     )
     names = spark.createDataFrame(tree.leaves(), "_idx int, leaf string, depth int")
-    return stats.join(F.broadcast(names), "_idx").select(
+    return stats.join(names, "_idx").select(
         "leaf",
         "depth",
         "rows",

@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sellerpulse.functions import calendar
 from sellerpulse.operators import features, rollup, sales, windows
@@ -153,12 +152,7 @@ def snapshot_log(spark: SparkSession, path: str) -> str:
 
 def completed_months(spark: SparkSession, path: str) -> set[str]:
     """Snapshot months recorded as completely written to the table at `path`."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(snapshot_log(spark, path))
-    except AnalysisException as error:
-        if not tables.is_missing(error):
-            raise
-        return set()
+    log = tables.read_or_empty(spark, snapshot_log(spark, path), LOG_SCHEMA)
     return {r[0] for r in log.select("snapshot_month").distinct().collect()}
 
 

@@ -2,16 +2,17 @@
 
 `score_churn` holds out the latest month (out of time), splits the other rows
 80/20 with a fixed seed, fits a tree without depth limit on the training rows,
-reports accuracy on train, test and out-of-time rows and the ten most
-important features, and writes a churn score for every ABT row.
+and writes a churn score for every ABT row. Beside the scores it stores two
+reports: accuracy on train, test and out-of-time rows (`accuracy`), and the ten
+most important features (`top_features`).
 
 `diagnose_tree` fits a depth-10 tree on every row and reports its in-sample
-confusion matrix and feature importances.
+confusion matrix and feature importances. It stores nothing, so it prints the
+first rows and the importances.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from sellerpulse.operators import evaluation, reports, splits, tree
 from sellerpulse.sources import schemas, tables
 
-log = logging.getLogger(__name__)
-
 DIAGNOSE_DEPTH = 10
 DIAGNOSE_EXCLUDE = ["snapshot_month", "seller_id", "seller_city", "seller_state", "churned"]
 
@@ -81,10 +80,8 @@ def score_churn(
     accuracy = evaluation.accuracy_by_split(scored)
     importances = tree.importance_frame(spark, model)
     top = tree.top_features(importances, top_k)
-    for row in accuracy.collect():
-        log.info("accuracy %s: %.4f over %d rows", row["split"], row["accuracy"], row["rows"])
-    for row in top.collect():
-        log.info("feature %d %s: %.4f", row["rank"], row["feature"], row["importance"])
+    for name, report in (("accuracy", accuracy), ("top_features", top)):
+        tables.sink_replace(report, f"{work}/{name}")
 
     if score_table is not None:
         tables.sink_replace(scored.select(*schemas.SCORES.fieldNames()), score_table)
@@ -105,8 +102,7 @@ def diagnose_tree(abt: DataFrame, max_depth: int = DIAGNOSE_DEPTH) -> DiagnoseRu
     """Fit on every ABT row and report in-sample errors and importances; writes nothing."""
     spark = abt.sparkSession
     first = reports.preview(abt)
-    for row in first.collect():
-        log.info("abt row: %s", row.asDict())
+    first.show(truncate=False)
     features = tree.numeric_features(abt.schema, DIAGNOSE_EXCLUDE)
     model = tree.fit_tree(abt, features, max_depth=max_depth)
     predictions = model.score(abt).withColumn(
@@ -114,8 +110,7 @@ def diagnose_tree(abt: DataFrame, max_depth: int = DIAGNOSE_DEPTH) -> DiagnoseRu
     )
     confusion = evaluation.confusion_matrix(predictions, schemas.LABEL, "predicted", (0, 1))
     importances = tree.importance_frame(spark, model)
-    for name, value in model.importances():
-        log.info("importance %s: %.4f", name, value)
+    importances.show(len(features), truncate=False)
     return DiagnoseRun(
         first, confusion, importances, tree.describe_leaves(model, abt), predictions, model
     )

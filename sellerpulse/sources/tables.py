@@ -60,9 +60,14 @@ def replace_partitions(
         nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """Whether a read failed because its path does not exist."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a table that a job fills over time; before its first write it has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def table_scan(
@@ -75,15 +80,9 @@ def table_scan(
 
     The declared schema keeps `snapshot_month` as text; the filter on it
     prunes partition folders, and a month not in the table simply gives no rows.
+    A path that does not exist is an error.
     """
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        # A table that was never written has no rows yet.
-        return spark.createDataFrame([], schema)
-    df = df.select(*[f.name for f in schema.fields])
+    df = spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
     if months is not None:
         wanted = sorted(set(months))
         df = df.where(F.col(PARTITION_COLUMN).isin(wanted)) if wanted else df.limit(0)
@@ -91,6 +90,6 @@ def table_scan(
 
 
 def stored_months(spark: SparkSession, path: str) -> list[str]:
-    """Snapshot months that have a partition in the table."""
-    df = table_scan(spark, path)
+    """Snapshot months that have a partition in the table; none before its first write."""
+    df = read_or_empty(spark, path, schemas.ABT)
     return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect())

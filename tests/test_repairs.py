@@ -42,3 +42,9 @@ def test_same_rows_give_the_same_tree_under_any_partitioning(spark):
     )
     trees = [tree.fit_tree(rows.repartition(n), ["a"], max_depth=12, max_bins=32).model.toDebugString for n in (1, 5)]
     assert trees[0].split("\n", 1)[1] == trees[1].split("\n", 1)[1]
+
+
+def test_reading_a_missing_table_fails(spark, scratch):
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        tables.table_scan(spark, scratch + "/mistyped")
+    assert tables.stored_months(spark, scratch + "/not-yet") == []

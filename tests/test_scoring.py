@@ -61,6 +61,12 @@ def test_reports(run):
     assert sum(r["importance"] for r in top) == pytest.approx(1.0)
 
 
+def test_reports_are_stored_beside_the_scores(spark, run, stored_abt):
+    _, folder = stored_abt
+    for name, report in (("accuracy", run.accuracy), ("top_features", run.top_features)):
+        assert sorted(spark.read.parquet(f"{folder}/{name}").collect()) == sorted(report.collect())
+
+
 def test_score_table_replaced(spark, run, stored_abt):
     _, folder = stored_abt
     back = spark.read.parquet(folder + "/scores")
@@ -76,9 +82,11 @@ def test_same_input_same_scores(run, stored_abt):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_diagnose_tree_laws(stored_abt):
+def test_diagnose_tree_laws(stored_abt, capsys):
     abt, _ = stored_abt
     diag = scoring.diagnose_tree(abt)
+    printed = capsys.readouterr().out
+    assert "seller_city" in printed and "distinct_products" in printed and "importance" in printed
     cells = {(r[0], r[1]): r[2] for r in diag.confusion.collect()}
     assert set(cells) == {(0, 0), (0, 1), (1, 0), (1, 1)}
     assert sum(cells.values()) == abt.count()

@@ -1,7 +1,10 @@
 """Streaming jobs on small made-up feeds: items before orders, late rows, restarts."""
 
+import shutil
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
 from helpers import rows, ts
 from sellerpulse.operators import sales
 from sellerpulse.plans import abt as abt_plan
@@ -96,9 +99,7 @@ def test_abt_snapshots_emitted_when_closed(spark, scratch):
     o, i = batch_inputs(spark)
     o = o.unionByName(spark.createDataFrame(late, schemas.MARKET_ORDERS))
     want = abt_plan.build_abt(o, i, sellers, "2022-01-01", "2022-02-01")
-    from sellerpulse.sources import tables
-
-    assert rows(tables.table_scan(spark, job + "/abt").collect()) == rows(want.collect())
+    assert rows(sales_state.read_abt_closed_snapshots(spark, job).collect()) == rows(want.collect())
 
 
 def test_join_state_can_be_kept_on_disk(spark, scratch):
@@ -111,3 +112,21 @@ def test_join_state_can_be_kept_on_disk(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert rows(sales_state.read_active_sellers_by_month(spark, job).collect()) == rows([("2022-01", 1), ("2022-02", 2)])
+
+
+@pytest.mark.parametrize("fold_every", [1, 64])
+def test_replayed_batch_restores_a_half_written_result(spark, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(sales_state, "FOLD_EVERY", fold_every)
+    job = scratch + "/job"
+    start = lambda o, i: sales_state.last_sale(spark, o, i, job)
+    run_twice(spark, scratch, start)
+    whole = rows(sales_state.read_last_sale(spark, job).collect())
+    assert len(whole) == 2
+    # As if the job had stopped between removing and writing the last batch's partition.
+    last = max(Path(job, "result").glob("_batch=*"), key=lambda p: int(p.name.split("=")[1]))
+    batch = last.name.split("=")[1]
+    shutil.rmtree(last)
+    for name in (batch, f".{batch}.crc"):
+        Path(job, "checkpoint", "commits", name).unlink()
+    start(scratch + "/feed/orders", scratch + "/feed/items").awaitTermination()
+    assert rows(sales_state.read_last_sale(spark, job).collect()) == whole
