@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from sellerpulse.llm.tables import texts
-from sellerpulse.llm.words import slices
+from sellerpulse.llm.words import runs, slices
 
 #: How texts are split before merging; every match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 UNIT_START = re.compile(r"(?<=\S)(?= \S)")
 #: Distinct units whose ids a task remembers, and units given to the library at once.
 KNOWN_UNITS, BATCH_UNITS = 100_000, 10_000
+#: Ids decoded at a time; those of a longer text are decoded alone.
+DECODED_IDS = 1 << 18
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -123,9 +125,11 @@ def _decoded(ranks: bytes, column: str):
         for batch in batches:
             lists = batch.column(column)
             at = lists.offsets.to_numpy()
-            flat = lists.values.to_numpy(zero_copy_only=False).tolist()
-            joined = [b"".join(map(tokens.__getitem__, flat[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield batch.append_column("decoded", pa.array(joined, pa.binary()))
+            flat = lists.values.to_numpy(zero_copy_only=False)
+            for row, to in runs(at, DECODED_IDS):
+                own = zip(at[row:to], at[row + 1 : to + 1], strict=True)
+                joined = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in own]
+                yield batch.slice(row, to - row).append_column("decoded", pa.array(joined, pa.binary()))
 
     return rows
 

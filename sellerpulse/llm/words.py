@@ -52,16 +52,21 @@ def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
+def runs(at: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows (from, to) whose values, given by their offsets, hold about `size` items."""
+    row = 0
+    while row < len(at) - 1:
+        to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
+        yield row, to
+        row = to
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about `size` bytes of text."""
     if not batch.num_rows:
         return
-    _, at = raw(batch.column(column))
-    row = 0
-    while row < batch.num_rows:
-        to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
+    for row, to in runs(raw(batch.column(column))[1], size):
         yield batch.slice(row, to - row)
-        row = to
 
 
 def split(column: pa.Array) -> Words:
