@@ -87,13 +87,14 @@ def _encoded(ranks: bytes, keep_text: bool):
                 units = [UNIT_START.split(t) for t in part.column("text").to_pylist()]
                 if len(known) > KNOWN_UNITS:
                     known = {}
-                new = [*{u for own in units for u in own if u not in known}]
+                new = [*set(chain.from_iterable(units)).difference(known)]
                 for at in range(0, len(new), BATCH_UNITS):
                     some = new[at : at + BATCH_UNITS]
                     found = encoder.encode_batch_fast(some, add_special_tokens=False)
                     known.update(zip(some, (tuple(e.ids) for e in found), strict=True))
-                ends = np.cumsum([0, *(sum(len(known[u]) for u in own) for own in units)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(known[u] for own in units for u in own), np.int32, ends[-1])
+                ids = [[*chain.from_iterable(map(known.__getitem__, own))] for own in units]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
                 yield (part if keep_text else part.select(["doc_id"])).append_column("ids", lists)
 
