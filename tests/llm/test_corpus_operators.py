@@ -103,6 +103,34 @@ def test_repeated_passages_stay_once(spark):
     assert found == {0: rows[0][1], 9: None, 10: ""} | {i: f"{own[i]}\n{own[i][::-1]}" for i in (1, 2, 3)}
 
 
+def test_wrapped_passages_go_whole(spark):
+    """Made-up passages of 51 to 100 words in short lines, each in two surroundings, against the definition."""
+    rng = random.Random(6)
+    common = [sentence(rng, 4) for _ in range(30)] + ["", "-"]
+    texts = []
+    for words in range(51, 101, 7):
+        passage = [sentence(rng, words // 7) for _ in range(7)]
+        for _ in range(2):
+            texts.append("\n".join([*rng.choices(common, k=9), *passage, *rng.choices(common, k=9)]))
+    texts += ["\n".join(["again and again"] * 40), "\n" * 300]
+    df = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, min(a + 140, len(lines)) + 1):
+                run = "\n".join(lines[a:b])
+                if len(run) >= line_dedup.LEAST:
+                    doc, end = seen.setdefault(run, (i, b))
+                    if doc != i or a >= end:
+                        gone.update(range(a, b))
+        expected[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    found = line_dedup.drop_repeated(df).collect()
+    assert {r.doc_id: r.text for r in found} == expected and len(found) == len(texts) + 1
+    assert all(len(expected[i]) < len(texts[i]) - 200 for i in range(1, 16, 2))
+
+
 def test_mixing_meets_all_margins(docs):
     cells = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "y")]
     words = np.array([900.0, 50, 30, 20])
