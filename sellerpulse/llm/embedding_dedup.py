@@ -4,9 +4,10 @@ A filter is a direction on the sphere, and a vector lies in every filter whose d
 exceeds a given inner product with. Vectors with a cosine of 0.9 share many filters, others
 few. The directions are a random product code: each joins a direction from one codebook for
 the first half of the dimensions with one for the second half, so all that a vector exceeds
-are listed from two sorted lists of inner products, without trying each direction. Eight such
-codes are used, each after a rotation of its own; of pairs at exactly the threshold they
-missed none of 6,000 in a trial.
+are listed from two sorted lists of inner products, without trying each direction. Sixteen such
+codes are used, each after a rotation of its own. Their size follows from the geometry of the
+sphere in the vectors' own dimension, so that pairs at exactly the threshold share as many
+filters in a large table as in a small one.
 
 The vectors of a filter are compared in double precision, in blocks of bounded size by matrix
 products. A pair counts only in the first filter it shares, so every link is counted once.
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -33,14 +33,14 @@ from sellerpulse.llm.minhash_dedup import shared_counts
 from sellerpulse.llm.tables import block_pairs, components, store
 
 #: Vectors that a filter holds on average, and filters that a pair at the threshold shares.
-OCCUPANCY, SHARED = 256, 24
+OCCUPANCY, SHARED = 256, 32
 #: Codes over differently rotated vectors, so that no vector is in few filters of all.
-TURNS = 8
+TURNS = 16
 BLOCK = 1024
 
 
 class Filters(NamedTuple):
-    """Size of each codebook, and the inner product (times the root of the dimension) to exceed."""
+    """Size of each codebook, and the cosine with a filter's direction to exceed."""
 
     size: int
     reach: float
@@ -52,7 +52,7 @@ class Filters(NamedTuple):
 
     def _listed(self, vectors: np.ndarray, turn: int) -> list[np.ndarray]:
         books = _codebooks(self.size, vectors.shape[1], turn)
-        least = self.reach * np.sqrt(2 / vectors.shape[1])
+        least = self.reach * np.sqrt(2)
         out = []
         for one, two in zip(*(vectors @ book for book in books), strict=True):
             order = np.argsort(two)
@@ -77,14 +77,25 @@ def _codebooks(size: int, dimensions: int, turn: int) -> tuple[np.ndarray, np.nd
     return books[0], books[1]
 
 
-def choose_filters(vectors: int, cosine: float) -> Filters:
+def _cap(angles: np.ndarray, dimensions: int) -> np.ndarray:
+    """Share of the sphere within each of the evenly spaced `angles` (from 0 to pi) of a direction."""
+    inside = np.concatenate([[0], np.cumsum(np.sin((angles[1:] + angles[:-1]) / 2) ** (max(dimensions, 2) - 2))])
+    return inside / inside[-1]
+
+
+@functools.lru_cache(maxsize=64)
+def choose_filters(vectors: int, cosine: float, dimensions: int) -> Filters:
     """Filters that hold OCCUPANCY vectors each, enough of them for a pair to share SHARED."""
-    share = min(0.5, OCCUPANCY / max(vectors, 1))
-    reach = NormalDist().inv_cdf(1 - share)
-    # Of vectors beyond `reach`, the part whose partner at this cosine is beyond it too.
-    tail = np.array([NormalDist().inv_cdf(1 - share * q) for q in (np.arange(200) + 0.5) / 200])
-    both = np.mean([1 - NormalDist().cdf((reach - cosine * x) / (1 - cosine**2) ** 0.5) for x in tail])
-    return Filters(int(np.ceil(np.sqrt(SHARED / TURNS / (share * both)))), reach)
+    angles = np.linspace(0, np.pi, 1 << 14)
+    cap = _cap(angles, dimensions)
+    last = max(int(np.searchsorted(cap, min(0.5, OCCUPANCY / max(vectors, 1)))), 1)
+    reach = np.cos(angles[last])
+    # For each angle between filter and vector: how far the partner must lean towards the filter.
+    middle = (angles[1 : last + 1] + angles[:last]) / 2
+    lean = (reach - cosine * np.cos(middle)) / (max(1 - cosine**2, 1e-12) ** 0.5 * np.sin(middle))
+    partner = np.interp(np.arccos(lean.clip(-1, 1)), angles, _cap(angles, dimensions - 1))
+    both = np.diff(cap[: last + 1]) @ partner
+    return Filters(int(np.ceil(np.sqrt(SHARED / TURNS / both))), float(reach))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -100,21 +111,22 @@ def _by_length(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.flatnonzero(length == n)
 
 
-def _decoded(filters: Filters):
+def _decoded(vectors: int, cosine: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in _by_length(batch.column("vector")) if batch.num_rows else ():
                 some = batch.take(pa.array(at))
-                found = filters.listed(_matrix(some.column("vector")))
+                unit = _matrix(some.column("vector"))
+                found = choose_filters(vectors, cosine, unit.shape[1]).listed(unit)
                 times = [len(x) for x in found]
                 ids = np.repeat(some.column("id").to_numpy(), times)
-                length = np.full(len(ids), len(some.column("vector")[0]), np.int32)
+                length = np.full(len(ids), unit.shape[1], np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, length, np.concatenate(found))], ["id", "length", "filter"])
 
     return rows
 
 
-def _compared(filters: Filters, cosine: float):
+def _compared(count: int, cosine: float):
     def links(table: pa.Table) -> pa.Table:
         part, ids, copies = (table.column(c).to_numpy() for c in ("part", "id", "copies"))
         i, j, here = (table.column(c)[0].as_py() for c in ("i", "j", "filter"))
@@ -126,6 +138,7 @@ def _compared(filters: Filters, cosine: float):
         rows, cols, linked = rows[linked.any(1)], cols[linked.any(0)], linked[linked.any(1)][:, linked.any(0)]
         if not len(rows):
             return pa.table({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
+        filters = choose_filters(count, cosine, vectors.shape[1])
         before = [[x[x < here] for x in filters.listed(vectors[side])] for side in (rows, cols)]
         fresh = linked & (shared_counts(*before) == 0)
         far = np.iinfo(np.int64).max
@@ -152,13 +165,13 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     good = rows.where(usable & F.col("vec_id").isNotNull())
     classes = store(good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    filters = choose_filters(classes.count(), cosine)
-    decoded = classes.select("id", "vector").mapInArrow(_decoded(filters), "id long, length int, filter long")
+    count = classes.count()
+    decoded = classes.select("id", "vector").mapInArrow(_decoded(count, cosine), "id long, length int, filter long")
     placed = store(decoded, "filters")
     sizes = placed.groupBy("length", "filter").agg(F.count("*").alias("n")).where("n > 1")
     members = placed.join(sizes, ["length", "filter"]).join(classes, "id")
     blocks = block_pairs(members, "filter", "id", BLOCK)
-    compared = blocks.groupBy("length", "filter", "i", "j").applyInArrow(_compared(filters, cosine), "id long, links long, root long")
+    compared = blocks.groupBy("length", "filter", "i", "j").applyInArrow(_compared(count, cosine), "id long, links long, root long")
     found = store(compared, "compared")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

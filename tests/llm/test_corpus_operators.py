@@ -159,6 +159,18 @@ def test_near_vectors(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+@pytest.mark.parametrize("vectors", [10**7, 10**8])
+def test_pairs_at_the_threshold_share_filters_in_large_tables(vectors):
+    rng = np.random.default_rng(4)
+    one, other = rng.normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other = 0.9 * one + (1 - 0.9**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    filters = embedding_dedup.choose_filters(vectors, 0.9, 64)
+    shared = [len(np.intersect1d(a, b)) for a, b in zip(filters.listed(one), filters.listed(other))]
+    assert min(shared) > 0 and abs(np.mean(shared) / embedding_dedup.SHARED - 1) < 0.15
+
+
 def test_maximal_segments_against_definition():
     rng = np.random.default_rng(2)
     for _ in range(200):
