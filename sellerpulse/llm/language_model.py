@@ -11,9 +11,10 @@ partition goes on with one in ONE_IN of its own training texts, and what they le
 averaged, so the model sees more of a larger corpus. Its chance of a word is then mixed with the
 word's frequency in all training texts, which knows the names and terms that subwords must spell.
 
-The baseline that the model is compared with, word frequencies with one added, is counted over
-all training texts: the commonest words go to every task, the long tail is joined. Null texts
-count as empty and have only the end.
+The baseline that the model is compared with is these frequencies alone, with one added. The
+commonest words go to every task with their counts; the long tail is joined, with the model's
+chance of each word, so both scores know every count. Null texts count as empty and have only
+the end.
 """
 
 from __future__ import annotations
@@ -286,7 +287,8 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                 ids, begins, own = reader.read(read)
                 summed = np.concatenate([[0], np.cumsum(id_scores(model, ids, begins))])
                 after = np.cumsum(own) + text  # one end for each text before
-                word = mixed(summed[after] - summed[after - own], log(count))
+                attention = summed[after] - summed[after - own]
+                word = mixed(attention[known], log(count[known]))
                 end = mixed(summed[begins[1:]] - summed[begins[1:] - 1], log(ends))
                 rare = np.cumsum([0, *np.bincount(text[~known], minlength=part.num_rows)])
                 columns = {
@@ -295,22 +297,28 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                     "n_tokens": pa.array(size + 1),
                     "n_known": pa.array(np.bincount(text[known], minlength=part.num_rows) + int(ends > 0)),
                     "base_score": pa.array(base),
-                    "score": pa.array(np.bincount(text, word, minlength=part.num_rows) + end),
+                    "score": pa.array(np.bincount(text[known], word, minlength=part.num_rows) + end),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known])),
+                    "attention": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(attention[~known])),
                 }
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    schema = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, rare array<long>, attention array<double>"
     scored = store(texts(docs).mapInArrow(rows, schema), "scored")
     key = ["doc_id", "text_hash"]
-    tail = scored.dropDuplicates(key).select(*key, F.explode("rare").alias("word")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    tail = tail.groupBy(*key).agg(F.count("n").alias("more"), F.sum(F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("rest"))
+    tail = scored.dropDuplicates(key).select(*key, F.inline(F.arrays_zip("rare", "attention"))).withColumnRenamed("rare", "word")
+    tail = tail.join(counts, "word", "left")
+    chance = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
+    tail = tail.groupBy(*key).agg(
+        F.count("n").alias("more"),
+        F.sum(F.log10(chance)).alias("rest"),
+        F.sum(F.log10(ATTENTION * F.exp("attention") + (1 - ATTENTION) * chance)).alias("mixture"),
+    )
     return scored.join(tail, key, "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("mixture", F.lit(0.0))).alias("score"),
     )

@@ -230,3 +230,15 @@ def test_language_model_against_counted_words(spark, docs, texts):
         assert abs(found.base_score[doc_id] - base) < 1e-6 * len(words)
     unseen = [i for i in ordered if i % 5 == 0]
     assert (found.score[unseen] > 0.5 * found.base_score[unseen]).all()
+
+
+def test_score_does_not_depend_on_which_words_every_task_knows(spark, docs, monkeypatch):
+    few = docs.where("doc_id < 12").select("doc_id", "text")
+    model = language_model.start(np.random.default_rng(9))
+    monkeypatch.setattr(language_model, "train", lambda *_: model)
+    found = []
+    for common in (1 << 17, 3):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        found.append(language_model.scores(few, F.col("doc_id") % 5 != 0, jobs.tokenizer_ranks(spark)).orderBy("doc_id").toPandas())
+    for column in ("n_known", "base_score", "score"):
+        np.testing.assert_allclose(found[1][column], found[0][column], rtol=1e-9)
