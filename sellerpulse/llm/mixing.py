@@ -7,8 +7,9 @@ shares are met at once. A document is then kept with the probability that its co
 calls for: the largest possible without repeating any, the same for all its documents, and
 decided by a hash of its doc_id, so a rerun picks the same ones.
 
-Only sums per combination are gathered. Each dimension lists its 200 heaviest values and
-treats all others as one, so their number has a fixed bound and raking runs on the driver.
+Every value has a target of its own, however many there are. The words of each combination are
+stored as a table. A small one is raked on the driver, a larger one by Spark, with one sum and
+one join for each dimension in turn.
 
 Null is a value like any other. Documents without words count as one word. An empty table
 gives an empty one. All columns come back, whatever their names.
@@ -16,14 +17,17 @@ gives an empty one. All columns come back, whatever their names.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.llm.tables import spare
+from sellerpulse.llm.tables import spare, store
 
-#: Most values listed for one dimension; the rest are mixed as one.
-LISTED = 200
+#: Most combinations that are raked on the driver.
+GATHERED = 1 << 17
 POWER = 0.95
 SEED = 23
 
@@ -63,45 +67,49 @@ def rake(cells: list[tuple], words: np.ndarray, power: float = POWER, rounds: in
     return wanted
 
 
+def rake_table(cells: DataFrame, names: list[str], power: float = POWER, rounds: int = 500) -> DataFrame:
+    """Add `wanted` to a table of combinations, as `rake` does, to a millionth."""
+    total = cells.agg(F.sum("words")).first()[0]
+    targets = []
+    for name in names:
+        target = store(cells.groupBy(F.col(name).alias("value")).agg((F.sum("words") ** power).alias("target")), "targets")
+        scale = total / target.agg(F.sum("target")).first()[0]
+        targets.append(target.withColumn("target", F.col("target") * scale))
+    now = cells.withColumn("wanted", F.col("words").cast("double"))
+    for _ in range(rounds):
+        now = now.withColumn("before", F.col("wanted"))
+        for name, target in zip(names, targets, strict=True):
+            sums = now.groupBy(F.col(name).alias("found")).agg(F.sum("wanted").alias("sum"))
+            factor = sums.join(target, F.col("found").eqNullSafe(F.col("value"))).select("found", (F.col("target") / F.col("sum")).alias("factor"))
+            scaled = now.join(store(factor, "factors"), F.col(name).eqNullSafe(F.col("found")))
+            now = store(scaled.select(*names, "words", (F.col("wanted") * F.col("factor")).alias("wanted"), "before"), "raked")
+        if now.agg(F.max(F.abs(F.col("wanted") / F.col("before") - 1))).first()[0] < 1e-6:
+            break
+    return now.drop("before")
+
+
+def _raked_here(cells: DataFrame, names: list[str], power: float) -> DataFrame:
+    rows = [tuple(r) for r in cells.orderBy(*names).collect()]
+    wanted = rake([r[:-1] for r in rows], np.array([r[-1] for r in rows], float), power)
+    fields = ", ".join(f"{n} string" for n in names)
+    return cells.sparkSession.createDataFrame([(*r, float(w)) for r, w in zip(rows, wanted, strict=True)], f"{fields}, words long, wanted double")
+
+
 def mix(docs: DataFrame, dimensions: dict[str, Column], words: Column | None = None, power: float = POWER) -> tuple[DataFrame, DataFrame]:
     """The documents kept, and the table of combinations: words had, words wanted, probability."""
     words = word_count() if words is None else words
-    spark, names = docs.sparkSession, [f"d{i}" for i in range(len(dimensions))]
-    keyed = docs.select(*[c.cast("string").alias(n) for n, c in zip(names, dimensions.values(), strict=True)], words.alias("words"))
-    listed = []
-    for name in names:
-        heaviest = keyed.groupBy(name).agg(F.sum("words").alias("words")).orderBy(F.desc("words"), name).limit(LISTED)
-        listed.append([r[0] for r in heaviest.collect()])
-    known = [_listed(c.cast("string"), v) for c, v in zip(dimensions.values(), listed, strict=True)]
-    sums = docs.select(*[c.alias(n) for n, c in zip(names, known, strict=True)], words.alias("words"))
-    sums = sorted(sums.groupBy(*names).agg(F.sum("words")).collect())
-    had = np.array([r[-1] for r in sums], float)
-    wanted = rake([tuple(r[:-1]) for r in sums], had, power) if sums else had
-    chance = wanted / had / max(wanted / had, default=1)
-    rows = [(*r, float(w), float(p)) for r, w, p in zip(sums, wanted, chance, strict=True)]
-    fields = ", ".join(f"{n} int" for n in names)
-    table = spark.createDataFrame(rows, f"{fields}, words long, wanted double, probability double")
-
-    cell = F.concat_ws("/", *[c.cast("string") for c in known])
-    chances = {"/".join(map(str, r[:-1])): float(p) for r, p in zip(sums, chance, strict=True)}
+    names, values = [f"d{i}" for i in range(len(dimensions))], [c.cast("string") for c in dimensions.values()]
+    keyed = docs.select(*[v.alias(n) for n, v in zip(names, values, strict=True)], words.alias("words"))
+    cells = store(keyed.groupBy(*names).agg(F.sum("words").alias("words")), "combinations")
+    few = cells.count() <= GATHERED
+    table = _raked_here(cells, names, power) if few else rake_table(cells, names, power)
+    share = F.col("wanted") / F.col("words")
+    table = table.withColumn("probability", share / F.lit(table.agg(F.max(share)).first()[0] or 1.0))
+
+    chance, own, other = spare(docs, "chance"), [spare(docs, f"own_{n}") for n in names], [spare(docs, f"cell_{n}") for n in names]
+    chances = table.select(*[F.col(n).alias(o) for n, o in zip(names, other, strict=True)], F.col("probability").alias(chance))
+    same = reduce(and_, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(own, other, strict=True)])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) / F.lit(2.0**53)
-    kept = _with_chance(docs, cell, chances, draw)
-    values = [F.element_at(F.array(*[F.lit(v).cast("string") for v in [*vs, None]]), F.col(n) + 1) for n, vs in zip(names, listed, strict=True)]
-    named = table.select(*[v.alias(k) for k, v in zip(dimensions, values, strict=True)], "words", "wanted", "probability")
-    return kept, named
-
-
-def _listed(value: Column, listed: list) -> Column:
-    """The place of a value in the list, or the list's length."""
-    found = F.array_position(F.array(*[F.lit(v) for v in listed if v is not None]).cast("array<string>"), value)
-    order = [v for v in listed if v is not None]
-    places = F.array(*[F.lit(listed.index(v)) for v in order], F.lit(len(listed)))
-    null = listed.index(None) if None in listed else len(listed)
-    return F.when(value.isNull(), null).when(found == 0, len(listed)).otherwise(F.element_at(places, F.greatest(found, F.lit(1)).cast("int")))
-
-
-def _with_chance(docs: DataFrame, cell: Column, chances: dict[str, float], draw: Column) -> DataFrame:
-    key, chance = spare(docs, "combination"), spare(docs, "chance")
-    table = docs.sparkSession.createDataFrame([*chances.items()], f"{key} string, {chance} double")
-    kept = docs.withColumn(key, cell).join(F.broadcast(table), key).where(draw < F.col(chance))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    marked = docs.withColumns(dict(zip(own, values, strict=True))).join(F.broadcast(chances) if few else chances, same)
+    kept = marked.where(draw < F.col(chance)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept, table.select(*[F.col(n).alias(k) for n, k in zip(names, dimensions, strict=True)], "words", "wanted", "probability")

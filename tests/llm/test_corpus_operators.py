@@ -145,6 +145,19 @@ def test_mixing_meets_all_margins(docs):
     assert mixing.mix(docs.limit(0), {"source": docs["source"]})[0].count() == 0
 
 
+@pytest.mark.parametrize("gathered", [1 << 17, 0])
+def test_every_source_has_its_own_target(spark, monkeypatch, gathered):
+    monkeypatch.setattr(mixing, "GATHERED", gathered)
+    had = {f"s{i}": 3 + i % 7 for i in range(300)} | {"large": 5000, None: 40}
+    rows = [(i, s, lang, n) for i, (s, n) in enumerate(had.items()) for lang in ("en", None)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
+    kept, table = mixing.mix(df, {"source": F.col("source"), "lang": F.col("lang")}, F.col("n"), power=0.5)
+    found = {r.source: r.wanted for r in table.groupBy("source").agg(F.sum("wanted").alias("wanted")).collect()}
+    scale = 2 * sum(had.values()) / sum(n**0.5 for n in had.values())
+    assert found == pytest.approx({s: scale * n**0.5 for s, n in had.items()}, rel=1e-5)
+    assert kept.columns == df.columns and 0 < kept.count() < df.count()
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(150, 16))
@@ -185,6 +198,7 @@ def test_maximal_segments_against_definition():
         assert [s for s, _, _ in toxicity.segments(scores)] == best(0, len(scores))
 
 
+
 def test_quality_network_ignores_missing_labels():
     rng = np.random.default_rng(3)
     good, bad = rng.normal(1, 1, (3000, 5)), rng.normal(-2, 1, (1000, 5))
