@@ -7,8 +7,8 @@ second half, so every id is scored once, with at least half a window before it w
 has as much. Windows are scored in batches, with later ids and those of other texts masked.
 
 The model is first fitted on a sample of training texts of bounded size. From there, every
-partition goes on with one in ONE_IN of its own training texts, and what they learned is
-averaged, so the model sees more of a larger corpus. Its chance of a word is then mixed with the
+partition goes on with all its own training texts, and what they learned is averaged, so the
+model learns from the whole corpus. Its chance of a word is then mixed with the
 word's frequency in all training texts, which knows the names and terms that subwords must spell.
 
 The baseline that the model is compared with is these frequencies alone, with one added. The
@@ -37,8 +37,8 @@ HALF = WINDOW // 2
 GROUP = 32
 #: Training texts the model is first fitted on, and words whose frequency every task knows.
 SAMPLE, COMMON = 2_000, 1 << 17
-#: Share of the training texts that partitions learn from afterwards, and how fast.
-ONE_IN, RATE = 16, 0.002
+#: How fast partitions learn from all training texts afterwards.
+RATE = 0.002
 BATCH = 128
 #: Weight of the attention model's chance of a word; the rest is the word's frequency.
 ATTENTION = 0.75
@@ -234,7 +234,7 @@ def _as_row(seen: int, model: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def train(docs: DataFrame, learn: Column, ranks: bytes, sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Fit on the `sample` training documents with the lowest hashed ids, then refine on a share of all."""
+    """Fit on the `sample` training documents with the lowest hashed ids, then refine on all."""
     taught, schema = docs.where(learn), "seen long, numbers array<float>"
     ids = taught.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(37)), "doc_id").limit(sample)
     first = texts(docs).join(F.broadcast(ids), "doc_id", "left_semi").repartition(1).sortWithinPartitions("doc_id", "text")
@@ -242,8 +242,7 @@ def train(docs: DataFrame, learn: Column, ranks: bytes, sample: int = SAMPLE) ->
     if not fitted:
         return start(np.random.default_rng(31))
     model = unpacked(np.array(fitted[0].numbers))
-    share = texts(taught.where(F.pmod(F.xxhash64("doc_id", F.lit(41)), F.lit(ONE_IN)) == 0))
-    learned = share.mapInArrow(_refined(ranks, model), schema).select("seen", F.posexplode("numbers").alias("place", "number"))
+    learned = texts(taught).mapInArrow(_refined(ranks, model), schema).select("seen", F.posexplode("numbers").alias("place", "number"))
     mean = F.sum(F.col("seen") * F.col("number")) / F.sum("seen")
     numbers = learned.groupBy("place").agg(mean.alias("mean")).toArrow().sort_by("place").column("mean").to_numpy()
     return unpacked(numbers) if len(numbers) else model

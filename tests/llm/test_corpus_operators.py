@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,3 +257,20 @@ def test_score_does_not_depend_on_which_words_every_task_knows(spark, docs, monk
         found.append(language_model.scores(few, F.col("doc_id") % 5 != 0, jobs.tokenizer_ranks(spark)).orderBy("doc_id").toPandas())
     for column in ("n_known", "base_score", "score"):
         np.testing.assert_allclose(found[1][column], found[0][column], rtol=1e-9)
+
+
+def test_model_learns_from_all_training_texts(spark, monkeypatch):
+    def counted(ranks, model):
+        size = len(language_model.packed(model))
+
+        def rows(batches):
+            n = sum(b.num_rows for b in batches)
+            yield pa.RecordBatch.from_arrays([pa.array([1]), pa.array([[float(n)] * size], pa.list_(pa.float32()))], ["seen", "numbers"])
+
+        return rows
+
+    monkeypatch.setattr(language_model, "_refined", counted)
+    monkeypatch.setattr(language_model, "fit", lambda *_: language_model.start(np.random.default_rng(1)))
+    df = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")).coalesce(1)
+    model = language_model.train(df, F.col("doc_id") >= 50, jobs.tokenizer_ranks(spark), sample=3)
+    assert set(model["group"].ravel().tolist()) == {150.0}
