@@ -2,9 +2,8 @@
 
 Encoding runs the `tokenizers` library on Arrow batches. The vocabulary is a file of ranks
 (base64 of a token's bytes, then its id); its merges are derived from the ranks: two tokens
-merge when their bytes joined are a token, lowest rank first. The library writes each byte
-as a printable character, so decoding maps characters back to bytes and joins them; a
-character whose bytes lie in several tokens comes back whole.
+merge when their bytes joined are a token, lowest rank first. Decoding joins the bytes that
+the ranks give for each id; a character whose bytes lie in several tokens comes back whole.
 
 Null texts count as empty and give no tokens. Texts of any length are encoded whole: they
 go through the library in units cut before each lone space, where the split pattern always
