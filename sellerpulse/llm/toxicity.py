@@ -56,12 +56,13 @@ class Model(NamedTuple):
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed word and stem of every word, and where each text's words begin.
 
-    A word that repeats the one before it says nothing new: both its tokens are 0.
+    A word that repeats the one before it in its text says nothing new: both its tokens are 0.
     """
     words = split(column)
     shift = np.uint64(64 - BITS)
     fresh = np.ones(len(words.hashes), bool)
     fresh[1:] = words.hashes[1:] != words.hashes[:-1]
+    fresh[words.first[words.first < len(fresh)]] = True
     return fresh * (words.hashes >> shift), fresh * (mix(heads(words, STEM) + np.uint64(1)) >> shift), words.first
 
 

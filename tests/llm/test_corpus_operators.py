@@ -199,6 +199,12 @@ def test_maximal_segments_against_definition():
         assert [s for s, _, _ in toxicity.segments(scores)] == best(0, len(scores))
 
 
+def test_equal_one_word_texts_score_alike():
+    texts = pa.array(["awful", "awful", "", "awful", "awful awful"])
+    word, stem, first = toxicity.tokens(texts)
+    assert first.tolist() == [0, 1, 2, 2, 3, 5]
+    assert len({*word[:4].tolist()}) == len({*stem[:4].tolist()}) == 1 and word[0] != 0 and word[4] == stem[4] == 0
+
 
 def test_quality_network_ignores_missing_labels():
     rng = np.random.default_rng(3)
