@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from sellerpulse.llm import byte_bpe, embedding_dedup, exact_dedup, language_model, line_dedup, minhash_dedup, mixing, quality, sharding, toxicity
+from pyspark.sql import types as T
+
+from sellerpulse.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    minhash_dedup,
+    mixing,
+    piece_bpe,
+    quality,
+    resampling,
+    sharding,
+    toxicity,
+    vector_codes,
+)
 from sellerpulse.llm.tables import read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_ranks(spark: SparkSession, folder: str | None = None) -> bytes:
@@ -110,3 +128,38 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """log10 probabilities of all documents by a trained model and by word frequencies."""
     found = language_model.scores(read(spark, root, "documents"), remainder(7) != 2, tokenizer_ranks(spark))
     return found.withColumn("held_out", remainder(7) == 2)
+
+
+@F.pandas_udf(T.StringType())
+def id_digest(ids: pd.Series) -> pd.Series:
+    """SHA-256 of ids written as little-endian numbers of 32 bits."""
+    return ids.map(lambda own: hashlib.sha256(own.astype("<u4").tobytes()).hexdigest())
+
+
+def piece_round_trip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """SentencePiece token counts of all documents, with digests of the ids and of the text they decode to."""
+    model = piece_bpe.read_model(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{PIECE_FILE}")
+    decoded = piece_bpe.decode(piece_bpe.encode(read(spark, root, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        id_digest("ids").alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings as codes of eight bytes, with what that loses for each and for its label."""
+    coded, codebooks = vector_codes.compress(read(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    total = F.least(F.sum(F.col("error").cast("decimal(38,0)")), F.lit(vector_codes.LONGEST)).cast("long")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(total.alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts."""
+    found = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
