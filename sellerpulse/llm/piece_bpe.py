@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import codecs
 import functools
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -127,13 +127,13 @@ class Vocabulary:
                 longest = self.automaton.iter_long(unit, at)
         return taken
 
-    def encode(self, unit: str) -> tuple[int, ...]:
-        """The ids of a unit; a character without a piece gives those of its bytes."""
-        pieces = self.pieces(unit)
-        if all(p in self.ids for p in pieces):
-            return tuple(self.ids[p] for p in pieces)
-        own = ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in pieces)
-        return tuple(chain.from_iterable(own))
+    def encode(self, unit: str) -> bytes:
+        """The ids of a unit, 32 bits each; a character without a piece gives those of its bytes."""
+        found = []
+        for piece in self.pieces(unit):
+            own = self.ids.get(piece)
+            found += [own] if own is not None else [self.byte_ids[b] for b in piece.encode()]
+        return array("i", found).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -173,8 +173,8 @@ def _encoded(model: bytes):
                     if unit not in known:
                         known[unit] = words.encode(unit)
                 own = [known[u] for u in distinct]
-                sizes = np.fromiter(map(len, own), np.int64, len(own))
-                pool = np.fromiter(chain.from_iterable(own), np.int32, sizes.sum())
+                sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+                pool = np.frombuffer(b"".join(own), np.int32)
                 code = coded.indices.to_numpy()
                 taken, begins = gathered((np.cumsum(sizes) - sizes)[code], sizes[code])
                 # Two more ids for each text: one before its own and one after.
