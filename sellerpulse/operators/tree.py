@@ -11,33 +11,44 @@ MLlib rejects NULL inputs. Each feature that may be NULL is filled with 0 and
 joined by a 0/1 indicator of missingness, so the tree can still send missing
 values their own way; an indicator's importance is added to its feature's.
 
-Training is distributed: executors build split histograms per tree level and
-only the fitted tree lives on the driver. Without a depth limit it can have a
-leaf for every few training rows; limit the depth on very large tables.
+Equal training rows are counted first, so that each distinct row is handled once with its
+count as weight, and the same rows give the same tree however they are partitioned. MLlib then
+fits the upper levels from histograms of at most 256 thresholds per feature. Impure leaves are
+grown on, each from its own rows and every threshold between their values, until they are pure,
+cannot be improved or reach the depth limit; the leaves are dealt to tasks, and one with too
+many rows for a task gets histograms of its own first. The finished tree is stored as an
+ordinary MLlib model. Like any MLlib tree it lives on the driver; without a depth limit it can
+have a leaf for every few training rows, so limit the depth on very large tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerpulse.session import new_run_folder
 from sellerpulse.sources import schemas
 
 FEATURES_COL = "_features"
 LEAF_COL = "_leaf"
 # MLlib's deepest tree; a tree "without depth limit" stops here at the latest.
 MAX_ENGINE_DEPTH = 30
-# Thresholds considered per feature. Up to MAX_BINS squared rows MLlib draws them from
-# all rows, beyond that from a sample.
-MAX_BINS = 16_384
-# Rows are dealt to so many partitions by their values before fitting, in a fixed order,
-# so that the same rows give the same tree however they were partitioned before.
-FIT_PARTITIONS = 64
+# Levels fitted from histograms at a time, and thresholds per feature in these.
+HISTOGRAM_DEPTH = 10
+MAX_BINS = 256
+# Distinct training rows in a partition, and in a leaf that one task grows on.
+PARTITION_ROWS = 50_000
+LEAF_ROWS = 500_000
 TREE_SEED = 144
 
 
@@ -95,12 +106,31 @@ def model_inputs(df: DataFrame, features: list[str]) -> DataFrame:
     return assembler.transform(wide).drop(*inputs)
 
 
+class Node(NamedTuple):
+    """A node of a tree: its path of L and R from the root, its training rows, and its split if any."""
+
+    path: str
+    rows: int
+    churned: int
+    gain: float = -1.0
+    feature: int = -1
+    threshold: float | None = None
+
+
+# MLlib's own layout of a stored tree, and each node's path and leaf number beside it.
+NODE_SCHEMA = """id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,
+gain double, leftChild int, rightChild int,
+split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>,
+path string, leaf int"""
+
+
 @dataclass
 class ChurnTree:
-    """A fitted tree together with the names of the features it was given."""
+    """A fitted tree, the names of the features it was given, and the folder that holds it."""
 
     model: DecisionTreeRegressionModel
     features: list[str]
+    folder: str
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add `churn_score` (leaf churn share) and `_leaf` (leaf index) to `df`'s rows."""
@@ -115,80 +145,216 @@ class ChurnTree:
         total = sum(raw)
         return [(f, (v / total if total > 0 else 0.0)) for f, v in zip(self.features, raw)]
 
-    def leaves(self) -> list[tuple[int, str, int]]:
-        """(leaf index, path name, depth) of every leaf, in the order MLlib numbers them."""
-        return leaf_paths(self.model.toDebugString)
+    def nodes(self) -> DataFrame:
+        """Every node as stored: MLlib's columns, `path` and, for a leaf, its number `leaf`."""
+        return SparkSession.active().read.schema(NODE_SCHEMA).parquet(f"{self.folder}/model/data")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ChurnTree:
+        """The tree stored in `folder`, as fitted."""
+        names = spark.read.parquet(f"{folder}/features").orderBy("position").collect()
+        return cls(DecisionTreeRegressionModel.load(f"{folder}/model"), [r["feature"] for r in names], folder)
 
-def fit_tree(
-    train: DataFrame,
-    features: list[str] = schemas.FEATURES,
-    label: str = schemas.LABEL,
-    max_depth: int = MAX_ENGINE_DEPTH,
-    seed: int = TREE_SEED,
-    max_bins: int = MAX_BINS,
-) -> ChurnTree:
-    """Fit a Gini-equivalent tree of depth at most `max_depth` on `train`."""
-    if max_depth > MAX_ENGINE_DEPTH:
-        raise ValueError(f"MLlib trees are at most {MAX_ENGINE_DEPTH} deep")
-    values = [*features, label]
-    dealt = train.select(*values).repartition(FIT_PARTITIONS, *values).sortWithinPartitions(*values)
-    data = model_inputs(dealt, features).withColumn("_label", F.col(label).cast("double"))
+    def limited(self, max_depth: int) -> ChurnTree:
+        """The tree cut off at `max_depth`, which is the tree that a fit with this limit gives."""
+        kept = []
+        for r in self.nodes().where(F.length("path") <= max_depth).collect():
+            rows, churned = int(r["impurityStats"][0]), int(r["impurityStats"][1])
+            inner = r["leftChild"] >= 0 and len(r["path"]) < max_depth
+            split = (r["gain"], r["split"][0], r["split"][1][0]) if inner else ()
+            kept.append(Node(r["path"], rows, churned, *split))
+        return store_tree(self.model, kept, self.features)
+
+
+def best_split(values: np.ndarray, rows: np.ndarray, churned: np.ndarray) -> tuple[float, int, float | None]:
+    """(gain, feature, threshold) of the split that lowers impurity most; no gain if none does.
+
+    All thresholds halfway between neighbouring values count; the first of equal ones wins.
+    """
+    best = (0.0, -1, None)
+    n, c = rows.sum(), churned.sum()
+    for feature in range(values.shape[1]):
+        order = np.argsort(values[:, feature], kind="stable")
+        own = values[order, feature]
+        at = np.flatnonzero(own[1:] > own[:-1])
+        if len(at):
+            left, left_churned = rows[order].cumsum()[at], churned[order].cumsum()[at]
+            right = n - left
+            apart = (left_churned * right - (c - left_churned) * left).astype(float)
+            gain = apart**2 / (float(n) ** 2 * left * right)
+            top = int(gain.argmax())
+            if gain[top] > best[0]:
+                low, high = own[at[top]], own[at[top] + 1]
+                middle = low + (high - low) / 2
+                best = (float(gain[top]), feature, float(middle if middle < high else low))
+    return best
+
+
+def grow_leaf(values: np.ndarray, rows: np.ndarray, churned: np.ndarray, depth: int) -> list[Node]:
+    """The subtree of a leaf's distinct rows, each counted `rows` times and `churned` times in class 1."""
+    nodes, open_nodes = [], [("", np.arange(len(rows)))]
+    while open_nodes:
+        path, own = open_nodes.pop()
+        n, c = int(rows[own].sum()), int(churned[own].sum())
+        gain, feature, threshold = 0.0, -1, None
+        if 0 < c < n and len(path) < depth:
+            gain, feature, threshold = best_split(values[own], rows[own], churned[own])
+        if threshold is None:
+            nodes.append(Node(path, n, c))
+            continue
+        nodes.append(Node(path, n, c, gain, feature, threshold))
+        left = values[own, feature] <= threshold
+        open_nodes += [(path + "L", own[left]), (path + "R", own[~left])]
+    return nodes
+
+
+def _leaf_grower(depths: dict[int, int]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def grown(rows: pd.DataFrame) -> pd.DataFrame:
+        leaf = int(rows[LEAF_COL].iloc[0])
+        count = rows["_weight"].to_numpy(np.int64)
+        churned = np.where(rows["_label"] > 0, count, 0)
+        nodes = grow_leaf(np.stack(rows["_values"]), count, churned, depths[leaf])
+        return pd.DataFrame(nodes).assign(leaf=leaf)
+
+    return grown
+
+
+def grow(rows: DataFrame, max_depth: int, max_bins: int = MAX_BINS) -> tuple[DecisionTreeRegressionModel, list[Node]]:
+    """Fit on weighted rows; returns MLlib's model of the upper levels, and the nodes of the whole tree."""
+    spark = rows.sparkSession
     regressor = DecisionTreeRegressor(
         featuresCol=FEATURES_COL,
         labelCol="_label",
+        weightCol="_weight",
         leafCol=LEAF_COL,
         impurity="variance",
-        maxDepth=max_depth,
+        maxDepth=min(max_depth, HISTOGRAM_DEPTH),
         maxBins=max_bins,
         minInstancesPerNode=1,
         minInfoGain=0.0,
-        seed=seed,
+        seed=TREE_SEED,
     )
-    return ChurnTree(regressor.fit(data), list(features))
-
+    model = regressor.fit(rows)
+    folder = new_run_folder(spark, "upper-tree")
+    model.save(folder)
+    nodes = upper_nodes(spark.read.parquet(f"{folder}/data").orderBy("id").collect())
+    leaves = [node for node in nodes if node.threshold is None]
+    depths = {i: max_depth - len(leaf.path) for i, leaf in enumerate(leaves)}
+
+    # At most 2 ** HISTOGRAM_DEPTH leaves.
+    placed = model.transform(rows)
+    sizes = placed.groupBy(LEAF_COL).agg(F.count("*").alias("n"), F.min("_label") != F.max("_label")).collect()
+    impure = {int(leaf): n for leaf, n, mixed in sizes if mixed and n > 1 and depths[int(leaf)] > 0}
+    # A root that its own histograms could not split is not handed on again.
+    small = [leaf for leaf, n in impure.items() if n <= LEAF_ROWS or len(nodes) == 1]
+    grown: dict[int, list[Node]] = {}
+    if small:
+        found = (
+            placed.where(F.col(LEAF_COL).isin(small))
+            .select(LEAF_COL, vector_to_array(FEATURES_COL).alias("_values"), "_label", "_weight")
+            .groupBy(LEAF_COL)
+            .applyInPandas(
+                _leaf_grower(depths),
+                "path string, rows long, churned long, gain double, feature int, threshold double, leaf int",
+            )
+        )
+        for *node, leaf in found.collect():
+            grown.setdefault(leaf, []).append(Node(*node))
+    for leaf in impure.keys() - set(small):
+        own = placed.where(F.col(LEAF_COL) == leaf).select(*rows.columns)
+        grown[leaf] = grow(own, depths[leaf], max_bins)[1]
+    for leaf, subtree in grown.items():
+        start = leaves[leaf].path
+        nodes.remove(leaves[leaf])
+        nodes += [node._replace(path=start + node.path) for node in subtree]
+    return model, nodes
+
+
+def upper_nodes(stored: Iterable) -> list[Node]:
+    """The nodes of a tree in MLlib's layout, ordered by id, with their paths."""
+    paths, nodes = {0: ""}, []
+    for r in stored:
+        path = paths[r["id"]]
+        rows, churned = (round(x) for x in r["impurityStats"][:2])
+        if r["leftChild"] < 0:
+            nodes.append(Node(path, rows, churned))
+            continue
+        paths[r["leftChild"]], paths[r["rightChild"]] = path + "L", path + "R"
+        nodes.append(Node(path, rows, churned, r["gain"], r["split"][0], r["split"][1][0]))
+    return nodes
+
+
+def stored_rows(nodes: list[Node]) -> list[tuple]:
+    """Nodes in MLlib's layout: numbered so that each comes before its left and then its right subtree."""
+    nodes = sorted(nodes)
+    ids = {node.path: i for i, node in enumerate(nodes)}
+    rows, leaves = [], 0
+    for i, (path, n, churned, gain, feature, threshold) in enumerate(nodes):
+        share, inner = churned / n, threshold is not None
+        children = (ids[path + "L"], ids[path + "R"]) if inner else (-1, -1)
+        split = (feature, [threshold] if inner else [], -1)
+        stats = [float(n), float(churned), float(churned)]
+        rows.append((i, share, share * (1 - share), stats, n, gain, *children, split, path, None if inner else leaves))
+        leaves += not inner
+    return rows
+
+
+def store_tree(model: DecisionTreeRegressionModel, nodes: list[Node], features: list[str]) -> ChurnTree:
+    """Store a tree of the given nodes in a fresh folder as an MLlib model; other settings are those of `model`."""
+    spark = SparkSession.active()
+    folder = new_run_folder(spark, "tree")
+    model.save(f"{folder}/model")
+    table = spark.createDataFrame(stored_rows(nodes), NODE_SCHEMA).coalesce(1)
+    table.write.mode("overwrite").parquet(f"{folder}/model/data")
+    names = spark.createDataFrame([*enumerate(features)], "position int, feature string")
+    names.coalesce(1).write.parquet(f"{folder}/features")
+    return ChurnTree.load(spark, folder)
+
+
+def weighted_rows(train: DataFrame, features: list[str], label: str = schemas.LABEL) -> DataFrame:
+    """Distinct training rows with their count as `_weight`, dealt by value to as many partitions as they need."""
+    counted = train.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(
+        F.count("*").cast("double").alias("_weight")
+    )
+    parts = 1 + counted.count() // PARTITION_ROWS
+    values = [*features, "_label"]
+    dealt = counted.repartition(parts, *values).sortWithinPartitions(*values)
+    return model_inputs(dealt, features).select(FEATURES_COL, "_label", "_weight")
 
-def leaf_paths(debug: str) -> list[tuple[int, str, int]]:
-    """Leaves of a tree from its text form, in pre-order, with their L/R paths.
 
-    The text lists each node's "If" branch, its left subtree, its "Else"
-    branch, then its right subtree, indented one space per level; a leaf is a
-    "Predict" line. The root leaf of a tree without splits is named `root`.
-    """
-    lines = [ln for ln in debug.splitlines()[1:] if ln.strip()]
-    if not lines:
-        return [(0, "root", 0)]
-    base = min(len(ln) - len(ln.lstrip(" ")) for ln in lines)
-    path: list[str] = []
-    leaves = []
-    for ln in lines:
-        level = len(ln) - len(ln.lstrip(" ")) - base
-        text = ln.strip()
-        if text.startswith("If"):
-            path = path[:level] + ["L"]
-        elif text.startswith("Else"):
-            path = path[:level] + ["R"]
-        elif text.startswith("Predict"):
-            name = "".join(path[:level]) or "root"
-            leaves.append((len(leaves), name, level))
-    return leaves
+def fit_tree(
+    train: DataFrame,
+    features: list[str] = schemas.FEATURES,
+    label: str = schemas.LABEL,
+    max_depth: int = MAX_ENGINE_DEPTH,
+    max_bins: int = MAX_BINS,
+) -> ChurnTree:
+    """Fit a Gini-equivalent tree of depth at most `max_depth` on `train`; no rows are an error."""
+    if max_depth > MAX_ENGINE_DEPTH:
+        raise ValueError(f"MLlib trees are at most {MAX_ENGINE_DEPTH} deep")
+    rows = weighted_rows(train, features, label).persist()
+    try:
+        if rows.isEmpty():
+            raise ValueError("there are no rows to fit a tree on")
+        return store_tree(*grow(rows, max_depth, max_bins), list(features))
+    finally:
+        rows.unpersist()
 
 
 def describe_leaves(tree: ChurnTree, rows: DataFrame, label: str = schemas.LABEL) -> DataFrame:
     """One row per leaf: path, depth, rows reaching it, churned rows and churn share."""
-    spark: SparkSession = rows.sparkSession
     stats = (
         tree.score(rows)
-        .groupBy(F.col(LEAF_COL).cast("int").alias("_idx"))
+        .groupBy(F.col(LEAF_COL).cast("int").alias("leaf_number"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col(label).cast("long")).alias("churned_rows"),
         )
     )
-    names = spark.createDataFrame(tree.leaves(), "_idx int, leaf string, depth int")
-    return stats.join(names, "_idx").select(
-        "leaf",
-        "depth",
+    names = tree.nodes().where("leaf IS NOT NULL").select(F.col("leaf").alias("leaf_number"), "path")
+    return stats.join(names, "leaf_number").select(
+        F.when(F.col("path") == "", "root").otherwise(F.col("path")).alias("leaf"),
+        F.length("path").alias("depth"),
         "rows",
         "churned_rows",
         (F.col("churned_rows") / F.col("rows")).alias("churn_share"),

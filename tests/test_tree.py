@@ -65,17 +65,61 @@ def test_one_class_gives_one_leaf(spark):
     assert dict(model.importances()) == {"x": 0.0}
 
 
-def test_leaf_paths_from_tree_text():
-    text = """DecisionTreeRegressionModel: uid=t, depth=2, numNodes=5, numFeatures=1
-  If (feature 0 <= 3.0)
-   Predict: 0.75
-  Else (feature 0 > 3.0)
-   If (feature 0 <= 7.0)
-    Predict: 0.0
-   Else (feature 0 > 7.0)
-    Predict: 0.5
-"""
-    assert tree.leaf_paths(text) == [(0, "L", 1), (1, "RL", 2), (2, "RR", 2)]
+def test_stored_tree_scores_alike_and_can_be_cut_off(spark, ten, fitted):
+    again = tree.ChurnTree.load(spark, fitted.folder)
+    assert again.features == ["x", "k"]
+    for limit in (0, 1, 10):
+        cut = fitted.limited(limit)
+        alone = tree.fit_tree(ten, ["x", "k"], max_depth=limit)
+        assert sorted(tree.describe_leaves(cut, ten).collect()) == sorted(tree.describe_leaves(alone, ten).collect())
+    assert sorted(again.score(ten).collect()) == sorted(fitted.score(ten).collect())
+
+
+def test_leaf_paths(fitted):
+    leaves = fitted.nodes().where("leaf IS NOT NULL").orderBy("leaf").select("leaf", "path").collect()
+    assert [tuple(r) for r in leaves] == [(0, "L"), (1, "RL"), (2, "RR")]
+
+
+def open_leaves(model, df, features, max_depth):
+    """Leaves that some threshold could still improve, found by trying every one."""
+    rows, found = {}, []
+    for r in model.score(df).collect():
+        rows.setdefault(r[tree.LEAF_COL], []).append(r)
+    depth = {r.leaf: len(r.path) for r in model.nodes().where("leaf IS NOT NULL").collect()}
+    for leaf, own in rows.items():
+        share = sum(r.churned for r in own) / len(own)
+        for f in features:
+            own.sort(key=lambda r: r[f])
+            seen = 0
+            for k, r in enumerate(own[:-1], 1):
+                seen += r.churned
+                if r[f] < own[k][f] and abs(seen / k - share) > 1e-9 and depth[leaf] < max_depth:
+                    found.append((leaf, f, r[f]))
+    return found
+
+
+def test_no_leaf_can_be_split_further(spark):
+    """25,000 distinct values in 900 stretches of one class, far finer than any histogram."""
+    df = spark.range(25_000).selectExpr(
+        "id * 0.37D AS x", "CAST(hash(id) % 3 AS INT) AS k", "CAST(abs(hash(id DIV 28)) % 2 AS INT) AS churned"
+    )
+    model = tree.fit_tree(df, ["x", "k"])
+    assert open_leaves(model, df, ["x", "k"], tree.MAX_ENGINE_DEPTH) == []
+    leaves = tree.describe_leaves(model, df).collect()
+    assert sum(r["rows"] for r in leaves) == 25_000 and sum(0 < r["churn_share"] < 1 for r in leaves) < len(leaves) / 50
+
+
+def test_leaves_too_large_for_a_task_are_grown_alike(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("id AS x", "CAST(abs(hash(id DIV 3)) % 2 AS INT) AS churned")
+    monkeypatch.setattr(tree, "HISTOGRAM_DEPTH", 3)
+    monkeypatch.setattr(tree, "LEAF_ROWS", 200)
+    model = tree.fit_tree(df, ["x"], max_bins=8)
+    assert open_leaves(model, df, ["x"], tree.MAX_ENGINE_DEPTH) == []
+
+
+def test_no_rows_are_an_error(ten):
+    with pytest.raises(ValueError):
+        tree.fit_tree(ten.limit(0), ["x"])
 
 
 def test_feature_selection_rules(spark):
