@@ -206,3 +206,14 @@ def closed_snapshots(
         days.append(day)
         day = add_months(day.replace(day=1), 1)
     return days
+
+
+def latest_observed(
+    first: str | dt.date, latest: dt.datetime | None, observation_months: int = OBSERVATION_MONTHS
+) -> dt.date | None:
+    """The last first of a month, from `first` on, whose observation window ends by `latest`; None without one."""
+    if latest is None:
+        return None
+    # Its window ends as the month of `latest` begins; that of the next snapshot ends a month later.
+    day = add_months(latest.date().replace(day=1), -observation_months)
+    return day if day >= parse_date(first) else None

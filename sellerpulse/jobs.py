@@ -25,7 +25,7 @@ from sellerpulse.operators import (
     windows,
 )
 from sellerpulse.plans import abt as abt_plan
-from sellerpulse.plans import scoring
+from sellerpulse.plans import forecasting, scoring, tuning
 from sellerpulse.session import new_run_folder
 from sellerpulse.sources import lake as lake_io
 from sellerpulse.sources import schemas, tables
@@ -328,6 +328,20 @@ def fit_tree_full(spark: SparkSession, lake: str) -> DataFrame:
     return tree.describe_leaves(run.model, run.train)
 
 
+def forecast_churn(spark: SparkSession, lake: str) -> DataFrame:
+    """Learn from snapshots whose outcome is known, store the tree, and score today's sellers with it."""
+    orders, items = lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake)
+    folder = new_run_folder(spark, "forecast_churn") + "/tree"
+    forecasting.train_forecast(orders, items, folder, START)
+    return forecasting.forecast_churn(spark, orders, items, folder, START)
+
+
+def tune_churn_tree(spark: SparkSession, lake: str) -> DataFrame:
+    """Compare depth limits by cross-validation over sellers; also stores the chosen tree and its check."""
+    work = new_run_folder(spark, "tune_churn_tree")
+    return tuning.tune_churn_tree(_stored_abt(spark, lake, "tune_churn_tree"), work).candidates
+
+
 def predict_probability(spark: SparkSession, lake: str) -> DataFrame:
     """Churn and stay score of every ABT row from the unlimited-depth tree."""
     run = _score_run(spark, lake, "predict_probability")

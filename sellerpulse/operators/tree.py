@@ -155,15 +155,18 @@ class ChurnTree:
         names = spark.read.parquet(f"{folder}/features").orderBy("position").collect()
         return cls(DecisionTreeRegressionModel.load(f"{folder}/model"), [r["feature"] for r in names], folder)
 
-    def limited(self, max_depth: int) -> ChurnTree:
-        """The tree cut off at `max_depth`, which is the tree that a fit with this limit gives."""
-        kept = []
-        for r in self.nodes().where(F.length("path") <= max_depth).collect():
-            rows, churned = int(r["impurityStats"][0]), int(r["impurityStats"][1])
-            inner = r["leftChild"] >= 0 and len(r["path"]) < max_depth
-            split = (r["gain"], r["split"][0], r["split"][1][0]) if inner else ()
-            kept.append(Node(r["path"], rows, churned, *split))
-        return store_tree(self.model, kept, self.features)
+    def shares_by_depth(self, limits: list[int]) -> DataFrame:
+        """(leaf, max_depth, churn_share): what each leaf's rows would score under other depth limits.
+
+        A tree with a lower limit is this one cut off there, so the score is the churn share of
+        the leaf's ancestor at that depth. A limit of 0 means none.
+        """
+        nodes = self.nodes()
+        limit = F.explode(F.lit(limits))
+        leaves = nodes.where("leaf IS NOT NULL").select("leaf", "path", limit.alias("max_depth"))
+        path = F.expr("IF(max_depth = 0, path, left(path, max_depth))")
+        shares = nodes.select("path", F.col("prediction").alias("churn_share"))
+        return leaves.withColumn("path", path).join(shares, "path").select("leaf", "max_depth", "churn_share")
 
 
 def best_split(values: np.ndarray, rows: np.ndarray, churned: np.ndarray) -> tuple[float, int, float | None]:
@@ -299,10 +302,15 @@ def stored_rows(nodes: list[Node]) -> list[tuple]:
     return rows
 
 
-def store_tree(model: DecisionTreeRegressionModel, nodes: list[Node], features: list[str]) -> ChurnTree:
-    """Store a tree of the given nodes in a fresh folder as an MLlib model; other settings are those of `model`."""
+def store_tree(
+    model: DecisionTreeRegressionModel, nodes: list[Node], features: list[str], folder: str | None = None
+) -> ChurnTree:
+    """Store a tree of the given nodes as an MLlib model, in a fresh folder unless one is named.
+
+    Settings other than the nodes are those of `model`.
+    """
     spark = SparkSession.active()
-    folder = new_run_folder(spark, "tree")
+    folder = folder or new_run_folder(spark, "tree")
     model.save(f"{folder}/model")
     table = spark.createDataFrame(stored_rows(nodes), NODE_SCHEMA).coalesce(1)
     table.write.mode("overwrite").parquet(f"{folder}/model/data")
@@ -311,10 +319,11 @@ def store_tree(model: DecisionTreeRegressionModel, nodes: list[Node], features:
     return ChurnTree.load(spark, folder)
 
 
-def weighted_rows(train: DataFrame, features: list[str], label: str = schemas.LABEL) -> DataFrame:
+def weighted_rows(train: DataFrame, features: list[str], label: str, weight: str | None) -> DataFrame:
     """Distinct training rows with their count as `_weight`, dealt by value to as many partitions as they need."""
+    count = F.sum(weight) if weight else F.count("*")
     counted = train.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(
-        F.count("*").cast("double").alias("_weight")
+        count.cast("double").alias("_weight")
     )
     parts = 1 + counted.count() // PARTITION_ROWS
     values = [*features, "_label"]
@@ -328,15 +337,21 @@ def fit_tree(
     label: str = schemas.LABEL,
     max_depth: int = MAX_ENGINE_DEPTH,
     max_bins: int = MAX_BINS,
+    weight: str | None = None,
+    folder: str | None = None,
 ) -> ChurnTree:
-    """Fit a Gini-equivalent tree of depth at most `max_depth` on `train`; no rows are an error."""
+    """Fit a Gini-equivalent tree of depth at most `max_depth` on `train`; no rows are an error.
+
+    Where `weight` names a column, a row counts that many times. The tree is stored in `folder`
+    (by default in one of its own), from where `ChurnTree.load` reads it.
+    """
     if max_depth > MAX_ENGINE_DEPTH:
         raise ValueError(f"MLlib trees are at most {MAX_ENGINE_DEPTH} deep")
-    rows = weighted_rows(train, features, label).persist()
+    rows = weighted_rows(train, features, label, weight).persist()
     try:
         if rows.isEmpty():
             raise ValueError("there are no rows to fit a tree on")
-        return store_tree(*grow(rows, max_depth, max_bins), list(features))
+        return store_tree(*grow(rows, max_depth, max_bins), list(features), folder)
     finally:
         rows.unpersist()
 

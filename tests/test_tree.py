@@ -65,16 +65,29 @@ def test_one_class_gives_one_leaf(spark):
     assert dict(model.importances()) == {"x": 0.0}
 
 
-def test_stored_tree_scores_alike_and_can_be_cut_off(spark, ten, fitted):
+def test_stored_tree_scores_alike(spark, ten, fitted):
     again = tree.ChurnTree.load(spark, fitted.folder)
     assert again.features == ["x", "k"]
-    for limit in (0, 1, 10):
-        cut = fitted.limited(limit)
-        alone = tree.fit_tree(ten, ["x", "k"], max_depth=limit)
-        assert sorted(tree.describe_leaves(cut, ten).collect()) == sorted(tree.describe_leaves(alone, ten).collect())
     assert sorted(again.score(ten).collect()) == sorted(fitted.score(ten).collect())
 
 
+def test_shares_under_lower_limits_are_those_of_shallower_trees(spark):
+    df = spark.range(400).selectExpr("id AS x", "hash(id) % 9 AS k", "CAST(abs(hash(id DIV 5)) % 2 AS INT) AS churned")
+    full = tree.fit_tree(df, ["x", "k"])
+    leaf = full.score(df).select("x", F.col(tree.LEAF_COL).cast("int").alias("leaf"))
+    shares = leaf.join(full.shares_by_depth([1, 4, 0]), "leaf").collect()
+    for limit in (1, 4, 0):
+        alone = full if limit == 0 else tree.fit_tree(df, ["x", "k"], max_depth=limit)
+        expected = {r.x: r.churn_score for r in alone.score(df).collect()}
+        assert {r.x: r.churn_share for r in shares if r.max_depth == limit} == pytest.approx(expected)
+
+
+def test_weights_count_as_repeated_rows(ten):
+    counted = ten.groupBy("x", "k", "churned").agg(F.count("*").alias("n"))
+    one, other = (tree.fit_tree(df, ["x"], weight=w) for df, w in ((ten, None), (counted, "n")))
+    assert one.nodes().collect() == other.nodes().collect()
+
+
 def test_leaf_paths(fitted):
     leaves = fitted.nodes().where("leaf IS NOT NULL").orderBy("leaf").select("leaf", "path").collect()
     assert [tuple(r) for r in leaves] == [(0, "L"), (1, "RL"), (2, "RR")]
