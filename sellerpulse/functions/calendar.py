@@ -217,3 +217,36 @@ def latest_observed(
     # Its window ends as the month of `latest` begins; that of the next snapshot ends a month later.
     day = add_months(latest.date().replace(day=1), -observation_months)
     return day if day >= parse_date(first) else None
+
+
+def reached_snapshots(latest: DataFrame, start: str | dt.date) -> DataFrame:
+    """The snapshots that the data reaches: `start`, then every later first of a month, up to its latest sale.
+
+    `latest` is a single row with the time of that sale in `latest`; if it is NULL or before
+    `start`, there are none. `closed` tells whether the outcome window ended before it: only
+    then can a seller without a later sale be called churned.
+    """
+    day = parse_date(start)
+    first = F.lit(_midnight(day)).cast("timestamp_ntz")
+    following = F.lit(_midnight(add_months(day.replace(day=1), 1))).cast("timestamp_ntz")
+    month = F.make_ym_interval(F.lit(0), F.lit(1))
+    later = F.when(following <= F.col("latest"), F.sequence(following, "latest", month)).otherwise(F.array())
+    days = latest.where(first <= F.col("latest")).select("latest", F.explode(F.concat(F.array(first), later)).alias("d"))
+    after = lambda months: F.col("d") + F.make_ym_interval(F.lit(0), F.lit(months))
+    end = after(OBSERVATION_MONTHS + OUTCOME_MONTHS)
+    return days.select(
+        F.date_format("d", "yyyy-MM").alias("snapshot_month"),
+        F.col("d").alias("observation_start"),
+        after(OBSERVATION_MONTHS).alias("observation_end"),
+        end.alias("outcome_end"),
+        (end < F.col("latest")).alias("closed"),
+    )
+
+
+# Check SQL (DuckDB) for snapshots from 2021-01-01.
+REACHED_SNAPSHOTS_SQL = """WITH latest AS (
+  SELECT max(order_approved_at) AS ts FROM market_orders WHERE order_status = 'delivered'
+)
+SELECT strftime(d, '%Y-%m') AS snapshot_month, d AS observation_start, d + INTERVAL 6 MONTH AS observation_end,
+       d + INTERVAL 9 MONTH AS outcome_end, d + INTERVAL 9 MONTH < ts AS closed
+FROM (SELECT ts, unnest(generate_series(TIMESTAMP '2021-01-01', ts, INTERVAL 1 MONTH)) AS d FROM latest)"""

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from sellerpulse.functions import calendar
 from sellerpulse.operators import (
     approx,
+    cleaning,
+    cohorts,
     evaluation,
     features,
     reports,
     rollup,
     sales,
+    service,
     splits,
     tree,
     windows,
@@ -142,6 +145,38 @@ def churn_slice_entry(spark: SparkSession, lake: str) -> DataFrame:
     return _panel(spark, lake, SLICE_SNAPSHOT, SLICE_SNAPSHOT).select("seller_id", "churned")
 
 
+def seller_service_features(spark: SparkSession, lake: str) -> DataFrame:
+    """Late deliveries, delivery time, freight, buyers and repeat buyers per snapshot and seller."""
+    orders, items = lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake)
+    return service.seller_service_features(orders, items, lake_io.read_buyers(spark, lake), START, END)
+
+
+def seller_cohort_retention(spark: SparkSession, lake: str) -> DataFrame:
+    """The share of each month's new sellers that still sells in every later month."""
+    return cohorts.seller_cohort_retention(lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake))
+
+
+def snapshot_calendar(spark: SparkSession, lake: str) -> DataFrame:
+    """Every snapshot that the order data reaches, and whether its outcome is known."""
+    delivered = sales.filter_status(lake_io.read_orders(spark, lake))
+    return calendar.reached_snapshots(delivered.agg(F.max("order_approved_at").alias("latest")), START)
+
+
+# --- clean tables -------------------------------------------------------------
+
+
+def clean_sales(spark: SparkSession, lake: str) -> DataFrame:
+    """Write usable sales and set-aside ones to a table each; return both together."""
+    folder = new_run_folder(spark, "clean_sales") + "/sales"
+    written = cleaning.clean_sales(lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake), folder)
+    return written.clean(spark).unionByName(written.quarantine(spark), allowMissingColumns=True)
+
+
+def clean_sellers(spark: SparkSession, lake: str) -> DataFrame:
+    """The seller register with each seller once and contradictions marked."""
+    return cleaning.clean_sellers(lake_io.read_sellers(spark, lake))
+
+
 # --- the ABT and its reports -------------------------------------------------
 
 

@@ -136,6 +136,15 @@ def item_groups(items: DataFrame) -> DataFrame:
     )
 
 
+def in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each row with the cell that holds its time `ts`, found through the calendar month."""
+    ts = F.col("ts")
+    keyed = rows.withColumn("_month_index", calendar.month_index(ts))
+    return keyed.join(F.broadcast(cells), "_month_index").where(
+        F.when(F.col("is_point"), ts == F.col("cell_lo")).otherwise((ts > F.col("cell_lo")) & (ts < F.col("cell_hi")))
+    )
+
+
 def cell_sales(
     orders: DataFrame,
     items: DataFrame,
@@ -152,30 +161,20 @@ def cell_sales(
     o = order_rows(orders, span, status)
     i = item_groups(items).withColumnRenamed("order_id", "item_order_id")
     joined = o.join(i, o["order_id"] == i["item_order_id"], "left")
-    ts = F.col("ts")
-    keyed = joined.withColumn("_month_index", calendar.month_index(ts))
-    return (
-        keyed.join(F.broadcast(cells), "_month_index")
-        .where(
-            F.when(F.col("is_point"), ts == F.col("cell_lo")).otherwise(
-                (ts > F.col("cell_lo")) & (ts < F.col("cell_hi"))
-            )
-        )
-        .select(
-            "order_id",
-            "ts",
-            "seller_id",
-            "product_id",
-            F.col("item_order_id").isNotNull().alias("has_item"),
-            (F.col("item_rows") * F.col("copies")).alias("item_rows"),
-            (F.col("priced_rows") * F.col("copies")).alias("priced_rows"),
-            (F.col("price_total") * F.col("copies")).alias("price_total"),
-            "cell",
-            "obs_first",
-            "obs_last",
-            "out_first",
-            "out_last",
-        )
+    return in_cells(joined, cells).select(
+        "order_id",
+        "ts",
+        "seller_id",
+        "product_id",
+        F.col("item_order_id").isNotNull().alias("has_item"),
+        (F.col("item_rows") * F.col("copies")).alias("item_rows"),
+        (F.col("priced_rows") * F.col("copies")).alias("priced_rows"),
+        (F.col("price_total") * F.col("copies")).alias("price_total"),
+        "cell",
+        "obs_first",
+        "obs_last",
+        "out_first",
+        "out_last",
     )
 
 
@@ -263,10 +262,13 @@ def sweep_events(cells: DataFrame) -> DataFrame:
     )
 
 
-def sweep(events: DataFrame, n_snapshots: int) -> DataFrame:
-    """Running totals per seller over snapshot index, one row per observed snapshot."""
+def sweep(events: DataFrame, n_snapshots: int, columns: list[str] = DELTA_COLUMNS) -> DataFrame:
+    """Running totals of `columns` per seller over snapshot index, one row per observed snapshot.
+
+    A snapshot is observed where the total of `present` is above 0.
+    """
     points = events.groupBy("seller_id", "idx").agg(
-        *[F.sum(c).alias(c) for c in DELTA_COLUMNS], F.max("last_ts").alias("last_ts")
+        *[F.sum(c).alias(c) for c in columns], F.max("last_ts").alias("last_ts")
     )
     w = Window.partitionBy("seller_id").orderBy("idx")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -274,7 +276,7 @@ def sweep(events: DataFrame, n_snapshots: int) -> DataFrame:
         "seller_id",
         "idx",
         F.lead("idx").over(w).alias("next_idx"),
-        *[F.sum(c).over(upto).alias(c) for c in DELTA_COLUMNS],
+        *[F.sum(c).over(upto).alias(c) for c in columns],
         F.max("last_ts").over(upto).alias("last_sale_at"),
     )
     observed = running.where(F.col("present") > 0)
