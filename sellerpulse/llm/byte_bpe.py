@@ -2,8 +2,9 @@
 
 Encoding runs the `tokenizers` library on Arrow batches. The vocabulary is a file of ranks
 (base64 of a token's bytes, then its id); its merges are derived from the ranks: two tokens
-merge when their bytes joined are a token, lowest rank first. Decoding joins the bytes that
-the ranks give for each id; a character whose bytes lie in several tokens comes back whole.
+merge when their bytes joined are a token, lowest rank first. The library writes every byte as
+a character of its own; decoding turns the characters of each token back into bytes and joins
+them, so a character whose bytes lie in several tokens comes back whole.
 
 Null texts count as empty and give no tokens. Texts of any length are encoded whole: they
 go through the library in units cut before each lone space, where the split pattern always
@@ -14,9 +15,9 @@ from __future__ import annotations
 
 import base64
 import functools
-import re
+import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,38 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from sellerpulse.llm.tables import texts
+from sellerpulse.llm.units import Encoder, gathered
 from sellerpulse.llm.words import runs, slices
 
 #: How texts are split before merging; every match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The pattern always begins a new piece at a lone space, so texts can be cut there first.
-UNIT_START = re.compile(r"(?<=\S)(?= \S)")
-#: Distinct units whose ids a task remembers, and units given to the library at once.
-KNOWN_UNITS, BATCH_UNITS = 100_000, 10_000
+#: Units given to the library at once.
+BATCH_UNITS = 10_000
 #: Ids decoded at a time; those of a longer text are decoded alone.
 DECODED_IDS = 1 << 18
+#: Bytes of text encoded at a time; a longer text is handled alone.
+SLICE_BYTES = 1 << 21
+#: First bytes of the characters among which are all white space beyond ASCII.
+WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _joints() -> np.ndarray:
+    """For every two bytes: whether the split pattern always begins a new piece between them.
+
+    It does where letters, digits and signs meet, unless an apostrophe comes first, and where
+    white space follows anything else.
+    """
+    letters, digits = [*range(65, 91), *range(97, 123)], [*range(48, 58)]
+    signs = [b for b in range(33, 127) if b not in letters + digits]
+    firm = [b for b in signs if b != ord("'")]
+    table = np.zeros((256, 256), bool)
+    for before, after in ((letters, digits + signs), (digits, letters + signs), (firm, letters + digits)):
+        table[np.ix_(before, after)] = True
+    table[np.ix_([*range(33, 127), *range(128, 256)], [9, 10, 13, 32])] = True
+    return table.ravel()
+
+
+JOINTS = _joints()
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -78,23 +101,32 @@ def tokenizer(ranks: bytes) -> Tokenizer:
     return made
 
 
+def unit_starts(data: np.ndarray) -> np.ndarray:
+    """Where texts may be cut: a new piece begins there whatever comes before and after."""
+    cut = np.zeros(len(data), bool)
+    cut[1:] = JOINTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    wide = WIDE_SPACE[data]
+    for back in (1, 2, 3):
+        cut[back:] &= ~wide[:-back]
+    return cut
+
+
 def _encoded(ranks: bytes, keep_text: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = tokenizer(ranks), {}
+        # Spark runs one task per core: threads of the library's own would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        library = tokenizer(ranks)
+
+        def packed(units: list[str]) -> list[bytes]:
+            some = (units[at : at + BATCH_UNITS] for at in range(0, len(units), BATCH_UNITS))
+            found = (library.encode_batch_fast(u, add_special_tokens=False) for u in some)
+            return [array("i", e.ids).tobytes() for batch in found for e in batch]
+
+        encoder = Encoder(unit_starts, packed)
         for batch in batches:
-            for part in slices(batch):
-                units = [UNIT_START.split(t) for t in part.column("text").to_pylist()]
-                if len(known) > KNOWN_UNITS:
-                    known = {}
-                new = [*set(chain.from_iterable(units)).difference(known)]
-                for at in range(0, len(new), BATCH_UNITS):
-                    some = new[at : at + BATCH_UNITS]
-                    found = encoder.encode_batch_fast(some, add_special_tokens=False)
-                    known.update(zip(some, (tuple(e.ids) for e in found), strict=True))
-                ids = [[*chain.from_iterable(map(known.__getitem__, own))] for own in units]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            for part in slices(batch, size=SLICE_BYTES):
+                ids, begins = encoder.ids(part.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
                 yield (part if keep_text else part.select(["doc_id"])).append_column("ids", lists)
 
     return rows
@@ -121,15 +153,20 @@ def character_offsets(ids: np.ndarray, ranks: bytes) -> tuple[np.ndarray, np.nda
 
 def _decoded(ranks: bytes, column: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(ranks)
+        byte_of = {character: bytes([b]) for b, character in enumerate(byte_characters())}
+        library = tokenizer(ranks)
+        tokens = [b"".join(byte_of[c] for c in library.id_to_token(i)) for i in range(library.get_vocab_size())]
+        sizes = np.array([len(t) for t in tokens])
+        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
             lists = batch.column(column)
-            at = lists.offsets.to_numpy()
-            flat = lists.values.to_numpy(zero_copy_only=False)
+            at = lists.offsets.to_numpy().astype(np.int64)
             for row, to in runs(at, DECODED_IDS):
-                own = zip(at[row:to], at[row + 1 : to + 1], strict=True)
-                joined = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in own]
-                yield batch.slice(row, to - row).append_column("decoded", pa.array(joined, pa.binary()))
+                ids = lists.values.to_numpy(zero_copy_only=False)[at[row] : at[to]]
+                taken, begins = gathered(starts[ids], sizes[ids])
+                ends = pa.py_buffer(begins[at[row : to + 1] - at[row]].astype(np.int32))
+                joined = pa.Array.from_buffers(pa.binary(), to - row, [None, ends, pa.py_buffer(pool[taken])])
+                yield batch.slice(row, to - row).append_column("decoded", joined)
 
     return rows
 

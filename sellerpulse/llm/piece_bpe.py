@@ -29,13 +29,14 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from sellerpulse.llm.tables import texts
-from sellerpulse.llm.words import raw, runs, slices
+from sellerpulse.llm.units import Encoder, gathered
+from sellerpulse.llm.words import runs, slices
 
 #: The character that stands for a space in the vocabulary.
 SPACE = "▁"
 #: Bytes of text encoded and ids decoded at a time; a longer text is handled alone.
 SLICE_BYTES, DECODED_IDS = 1 << 21, 1 << 19
-#: Units and pairs of neighbours that a task remembers.
+#: Pairs of neighbours that a task remembers.
 REMEMBERED = 500_000
 
 
@@ -73,6 +74,12 @@ class Vocabulary:
         self.fitting: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str] = {}
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where texts may be cut: before characters that no piece joins to the one in front."""
+        cut = np.ones(len(data), bool)
+        cut[1:] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]] & (data[1:] & 0xC0 != 0x80)
+        return cut
+
     def merged(self, text: str) -> list[str]:
         """BPE by its definition: merge the best pair, the first of equals, until none is a piece."""
         parts = list(text)
@@ -142,47 +149,19 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def gathered(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the items of many runs, one run after another, and where each run begins among them."""
-    begins = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    return np.arange(begins[-1]) + np.repeat(starts - begins[:-1], sizes), begins
-
-
-def unit_array(column: pa.Array, joined: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All texts cut into units, and the first unit of each text."""
-    data, at = raw(column)
-    cut = np.ones(len(data), bool)
-    cut[1:] = ~joined[data[:-1].astype(np.uint16) << 8 | data[1:]] & (data[1:] & 0xC0 != 0x80)
-    cut[at[:-1][at[:-1] < len(data)]] = True
-    starts = np.flatnonzero(cut)
-    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-    return pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)), np.searchsorted(starts, at)
-
-
 def _encoded(model: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = vocabulary(model), {}
+        words = vocabulary(model)
+        encoder = Encoder(words.cuts, lambda units: [words.encode(u) for u in units])
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                units, first = unit_array(part.column("text"), words.joined)
-                coded = units.dictionary_encode()
-                distinct = coded.dictionary.to_pylist()
-                if len(known) > REMEMBERED:
-                    known = {}
-                for unit in distinct:
-                    if unit not in known:
-                        known[unit] = words.encode(unit)
-                own = [known[u] for u in distinct]
-                sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
-                pool = np.frombuffer(b"".join(own), np.int32)
-                code = coded.indices.to_numpy()
-                taken, begins = gathered((np.cumsum(sizes) - sizes)[code], sizes[code])
+                found, begins = encoder.ids(part.column("text"))
                 # Two more ids for each text: one before its own and one after.
-                offsets = begins[first] + 2 * np.arange(len(first))
+                offsets = begins + 2 * np.arange(len(begins))
                 ids, inner = np.empty(offsets[-1], np.int32), np.ones(offsets[-1], bool)
                 ids[offsets[:-1]], ids[offsets[1:] - 1] = words.begin, words.end
                 inner[offsets[:-1]] = inner[offsets[1:] - 1] = False
-                ids[inner] = pool[taken]
+                ids[inner] = found
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
