@@ -20,11 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.llm.tables import spare, texts
-from sellerpulse.llm.words import raw, slices, split
+from sellerpulse.llm.tables import texts
+from sellerpulse.llm.words import SLICE_BYTES, raw, runs, slices, split
 
 #: Most texts in each of the two samples that the classifier is fitted on.
 SAMPLE = 20_000
@@ -127,9 +128,12 @@ def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(in_all[best] / in_good[best], 0.01, 0.99))
 
 
-def _sampled_features(docs: DataFrame, size: int) -> np.ndarray:
-    """Features of the `size` documents with the lowest hashed ids, or of all if fewer."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(size)
+def _sampled_features(docs: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
+    """Features of the documents with the `size` lowest hashed ids among `ids`, or of all if fewer.
+
+    Texts are read where they lie; only the chosen ids travel.
+    """
+    chosen = ids.orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(size)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,34 +141,44 @@ def _sampled_features(docs: DataFrame, size: int) -> np.ndarray:
                 found = pa.array([x.tobytes() for x in features(part.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "features"])
 
-    some = texts(docs).join(F.broadcast(ids), "doc_id", "left_semi").mapInArrow(rows, "doc_id long, features binary")
+    some = texts(docs).join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(rows, "doc_id long, features binary")
     table = some.toArrow().sort_by("doc_id")
     return np.array([np.frombuffer(x.as_buffer(), np.float32) for x in table.column("features")])
 
 
 def train(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE) -> Network | None:
     """Fit on documents where `learn`, a condition on doc_id, holds; None without any good text."""
-    pool = docs.select("doc_id", "text").where(learn)
+    ids = docs.select("doc_id").where(learn)
     trusted = labels.where("quality = 1").select("doc_id").distinct()
-    good = _sampled_features(pool.join(trusted, "doc_id", "left_semi"), sample)
-    unlabelled = _sampled_features(pool, sample)
+    good = _sampled_features(docs, ids.join(trusted, "doc_id", "left_semi"), sample)
+    unlabelled = _sampled_features(docs, ids, sample)
     return fit(good, unlabelled, class_prior(good, unlabelled)) if len(good) > 1 else None
 
 
+def _scores(column: pa.Array, network: Network | None) -> np.ndarray:
+    return network.score(features(column)) if network else np.full(len(column), 0.5)
+
+
 def score(docs: DataFrame, network: Network | None) -> DataFrame:
     """(doc_id, score): the probability that each whole text is good; 0.5 without a classifier."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = network.score(features(part.column("text"))) if network else np.full(part.num_rows, 0.5)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
+                found = pa.array(_scores(part.column("text"), network), pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "score"])
 
     return texts(docs).mapInArrow(rows, "doc_id long, score double")
 
 
 def keep(docs: DataFrame, network: Network | None, threshold: float) -> DataFrame:
-    """The documents that score `threshold` or more, with all their columns."""
-    key, found = spare(docs, "scored_doc"), spare(docs, "quality_score")
-    low = score(docs, network).toDF(key, found).where(F.col(found) < threshold).select(key)
-    return docs.join(low, F.col("doc_id") == F.col(key), "left_anti")
+    """The documents that score `threshold` or more, with all their columns, in one pass over them."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pc.fill_null(batch.column("text"), "")
+            for row, to in runs(raw(text)[1], SLICE_BYTES):
+                good = _scores(text.slice(row, to - row), network) >= threshold
+                yield batch.slice(row, to - row).filter(pa.array(good))
+
+    return docs.mapInArrow(rows, docs.schema)
