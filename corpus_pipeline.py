@@ -16,8 +16,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that repeat an earlier one."""
-    return line_dedup.drop_repeated(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Remove passages that repeat an earlier one; `n_chars`, where it is given, follows the text."""
+    rest = line_dedup.drop_repeated(docs)
+    counts = [f for f in docs.schema if f.name == "n_chars"]
+    return rest.withColumns({f.name: F.length("text").cast(f.dataType) for f in counts})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
