@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sellerpulse.llm import byte_bpe, jobs, quality
 
+#: Documents of each kind: with far fewer, the share of good texts is estimated too roughly.
+GOOD, JUNK = 600, 240
 SCHEMA = "doc_id long, text string, lang string, source string, chance double"
 
 
@@ -21,15 +23,15 @@ def prose(rng, n):
 def folder(spark, tmp_path_factory):
     """Good prose and junk of signs, labelled in part, with nulls, empty, repeated and very long texts."""
     rng = random.Random(12)
-    good = [prose(rng, rng.randint(30, 80)) for _ in range(150)]
-    junk = ["".join(rng.choices("|#$%&*{}<>0189 ", k=300)) for _ in range(60)]
+    good = [prose(rng, rng.randint(30, 80)) for _ in range(GOOD)]
+    junk = ["".join(rng.choices("|#$%&*{}<>0189 ", k=300)) for _ in range(JUNK)]
     long = [prose(rng, 75) for _ in range(3)]
     near = [t.replace(" ", " altered ", 1) for t in long]
     texts = [*good, *junk, None, "", prose(rng, 20_000), *good[:3], *long, *near]
     rows = [(i, t, None if i % 9 == 0 else "en", f"s{i % 4}", 0.5) for i, t in enumerate(texts)]
     root = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(rows + rows[:2], SCHEMA).write.parquet(f"{root}/documents.parquet")
-    labels = [(i, int(i < 150), 0) for i in range(0, 210, 2)] + [(1, None, None)]
+    labels = [(i, int(i < GOOD), 0) for i in range(0, GOOD + JUNK, 2)] + [(1, None, None)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
     return root
 
@@ -44,7 +46,7 @@ def test_every_stage_takes_what_the_last_one_kept(spark, folder):
             assert docs.join(before, "doc_id", "left_anti").isEmpty()
             kept[name] = docs.count()
     good = {r.doc_id for r in docs.collect()}
-    assert not good & set(range(150, 210)) and len(good & set(range(150))) > 100
+    assert not good & set(range(GOOD, GOOD + JUNK)) and len(good & set(range(GOOD))) > 400
     # Three near copies have given way; exact ones have no text left to repeat.
     assert kept["near-duplicate removal"] == kept["line dedup"] - 3
     owners = {r.text: {o.doc_id for o in docs.collect() if o.text == r.text} for r in docs.collect() if r.text}
@@ -54,7 +56,7 @@ def test_every_stage_takes_what_the_last_one_kept(spark, folder):
 
 
 def test_whole_run_and_empty_tables(spark, folder, tmp_path):
-    assert corpus_pipeline.run(spark, folder).where("round_trip").count() > 100
+    assert corpus_pipeline.run(spark, folder).where("round_trip").count() > 400
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
@@ -64,8 +66,8 @@ def test_quality_of_held_out_texts(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     network = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.col("doc_id") % 3 != 0)
     scores = {r.doc_id: r.score for r in quality.score(docs, network).collect()}
-    assert len(scores) == 222 and all(0 <= s <= 1 for s in scores.values())
-    assert all(scores[i] > 0.5 for i in range(0, 150, 3)) and all(scores[i] < 0.3 for i in range(150, 210, 3))
+    assert len(scores) == GOOD + JUNK + 12 and all(0 <= s <= 1 for s in scores.values())
+    assert all(scores[i] > 0.5 for i in range(0, GOOD, 3)) and all(scores[i] < 0.3 for i in range(GOOD, GOOD + JUNK, 3))
     kept = quality.keep(docs, network, 0.3)
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect() if scores[r.doc_id] >= 0.3)
