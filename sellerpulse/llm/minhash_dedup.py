@@ -14,7 +14,9 @@ threshold, and a group is what links connect.
 3. **Estimate.** The likelihood of the registers' order (greater, smaller, equal), with the
    set sizes known, tells which similarities are possible; a pair goes only when the
    threshold is e^12.5 times less likely than the best value (five standard errors).
-4. **Verify** on the full sets, with exact integer arithmetic.
+4. **Verify** on the full sets, with exact integer arithmetic. Candidates are marked in a bit map of
+   fixed size, so their sets are built where the texts lie and no text is shuffled. Other documents
+   that share a mark cost time only; the joins by doc_id leave them out.
 
 A band shared by many documents is not expanded into all pairs: its members first meet its
 smallest one, and after connected components only members that are still apart meet each
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerpulse.llm.tables import block_pairs, components, store, texts
@@ -44,6 +46,8 @@ LOG_BASE = np.log(1.001)
 RULED_OUT = 12.5
 #: Members of a band that meet in pairs, and documents in a part of a block beyond that.
 FEW, BLOCK = 16, 512
+#: Bits of the map of candidates (16 MB), and those that one bitmap aggregate holds.
+MARKS, MARKS_IN_ROW = 1 << 27, 1 << 15
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -111,10 +115,25 @@ def _sketches(shingle: int):
     return rows
 
 
-def _sets(shingle: int):
+def _mark() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bit map (uint8) of the hashed doc_ids of `ids`."""
+    bits = ids.select(_mark().alias("mark")).select(F.expr(f"mark div {MARKS_IN_ROW}").alias("row"), (F.col("mark") % MARKS_IN_ROW).alias("bit"))
+    found = np.zeros((MARKS // MARKS_IN_ROW, MARKS_IN_ROW // 8), np.uint8)
+    for row, own in bits.groupBy("row").agg(F.bitmap_construct_agg("bit")).collect():
+        found[row] = np.frombuffer(own, np.uint8)
+    return found.ravel()
+
+
+def _sets(shingle: int, marks: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            mark = batch.column("mark").to_numpy()
+            wanted = batch.filter(pa.array(marks[mark >> 3] >> (mark & 7).astype(np.uint8) & 1 == 1))
+            for part in slices(wanted):
                 sets = [s.tobytes() for s in shingle_sets(part.column("text"), shingle)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
 
@@ -196,9 +215,8 @@ def _block_links(percent: int):
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, set) of the documents whose doc_id is among `ids`."""
-    some = texts(docs).join(ids.distinct(), "doc_id", "left_semi")
-    return store(some.mapInArrow(_sets(shingle), "doc_id long, set binary"), "sets")
+    """(doc_id, set) of the documents whose doc_id is among `ids`, and of a few others."""
+    return store(texts(docs).withColumn("mark", _mark()).mapInArrow(_sets(shingle, marked(ids)), "doc_id long, set binary"), "sets")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:

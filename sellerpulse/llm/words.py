@@ -24,7 +24,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_known_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 class Words(NamedTuple):
@@ -69,6 +69,16 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         yield batch.slice(row, to - row)
 
 
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the hash's base and of its inverse, more than `size` of each."""
+    found = list(_known_powers)
+    while len(found[0]) <= size:
+        found = [np.concatenate([x, x * (x[-1:] * base)]) for x, base in zip(found, (_BASE, _INVERSE), strict=True)]
+        if len(found[0]) <= 2 * SLICE_BYTES:  # a waiting Python worker keeps no more than that
+            _known_powers[:] = found
+    return found
+
+
 def split(column: pa.Array) -> Words:
     """The words of every text of a column without nulls."""
     data, at = raw(column)
@@ -81,12 +91,10 @@ def split(column: pa.Array) -> Words:
     begins[inner] = ink[inner]
     stops[inner - 1] = ink[inner - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    while len(_powers[0]) <= len(data):
-        for i, base in enumerate((_BASE, _INVERSE)):
-            _powers[i] = np.concatenate([_powers[i], _powers[i] * (_powers[i][-1:] * base)])
+    up, down = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _powers[1][starts])
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    hashes = mix((total[ends] - total[starts]) * down[starts])
     return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
 
 
