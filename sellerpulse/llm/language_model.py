@@ -8,13 +8,15 @@ has as much. Windows are scored in batches, with later ids and those of other te
 
 The model is first fitted on a sample of training texts of bounded size. From there, every
 partition goes on with all its own training texts, and what they learned is averaged, so the
-model learns from the whole corpus. Its chance of a word is then mixed with the
-word's frequency in all training texts, which knows the names and terms that subwords must spell.
+model learns from the whole corpus; which texts share a partition has a small influence on it.
 
-The baseline that the model is compared with is these frequencies alone, with one added. The
-commonest words go to every task with their counts; the long tail is joined, with the model's
-chance of each word, so both scores know every count. Null texts count as empty and have only
-the end.
+The chances of all ids that can follow add up to one, and different lower-cased texts of words
+have different ids that close with an end. So the chances of all texts add up to one at most,
+however many words were never seen: `score` is the logarithm of a probability.
+
+The baseline that the model is compared with is each word's frequency in all training texts, with
+one added. The commonest words go to every task with their counts; the long tail is joined. Null
+texts count as empty and have only the end.
 """
 
 from __future__ import annotations
@@ -31,17 +33,15 @@ from sellerpulse.llm.byte_bpe import tokenizer
 from sellerpulse.llm.tables import store, texts
 from sellerpulse.llm.words import Words, slices, split
 
-SUBWORDS, WIDTH, WINDOW = 1023, 24, 32
+SUBWORDS, WIDTH, WINDOW = 4095, 32, 32
 HALF = WINDOW // 2
 #: An id is predicted in two steps: its group of GROUP ids, then its place in there.
-GROUP = 32
+GROUP = 64
 #: Training texts the model is first fitted on, and words whose frequency every task knows.
 SAMPLE, COMMON = 2_000, 1 << 17
 #: How fast partitions learn from all training texts afterwards.
-RATE = 0.002
-BATCH = 128
-#: Weight of the attention model's chance of a word; the rest is the word's frequency.
-ATTENTION = 0.75
+RATE = 0.004
+BATCH = 256
 KNOWN_WORDS = 100_000
 LATER = np.triu(np.full((HALF, WINDOW), -1e9, np.float32), HALF + 1)
 
@@ -53,8 +53,8 @@ class SubwordReader:
         self.encoder = tokenizer(b"\n".join(ranks.splitlines()[:SUBWORDS]))
         self.known: dict[int, list[int]] = {}
 
-    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, with the end (SUBWORDS) closing each text; where each text begins; ids per word."""
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, with the end (SUBWORDS) closing each text, and where each text begins."""
         distinct, place, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > KNOWN_WORDS:
@@ -71,7 +71,7 @@ class SubwordReader:
         ends = np.cumsum(own)
         ids = flat[np.repeat((np.cumsum(size) - size)[back] - (ends - own), own) + np.arange(own.sum())]
         begins = np.concatenate([[0], ends])[words.first]
-        return np.insert(ids, begins[1:], SUBWORDS), begins + np.arange(len(begins)), own
+        return np.insert(ids, begins[1:], SUBWORDS), begins + np.arange(len(begins))
 
 
 def windows(ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,10 +175,14 @@ class Learner:
             self.model[k] -= rate * mean / (np.sqrt(spread) + 1e-8)
 
 
-def fit(read: np.ndarray, target: np.ndarray, steps: int = 2000) -> dict[str, np.ndarray]:
-    """Train a new model on random windows."""
+def fit(read: np.ndarray, target: np.ndarray, steps: int = 1000) -> dict[str, np.ndarray]:
+    """Train a new model on random windows, from how often each id occurs in them."""
     random = np.random.default_rng(31)
-    learner = Learner(start(random))
+    model = start(random)
+    often = (np.bincount(target[target >= 0], minlength=GROUP * GROUP) + 0.1).reshape(GROUP, GROUP)
+    total = often.sum(1, keepdims=True)
+    model["group"][-1], model["member"][:, -1] = np.log(total[:, 0] / total.sum()), np.log(often / total)
+    learner = Learner(model)
     for step in range(1, steps + 1 if len(read) else 1):
         some = random.integers(len(read), size=BATCH)
         learner.step(read[some], target[some], 0.01 * min(step / 50, 1) * (1 - 0.95 * step / steps))
@@ -205,7 +209,7 @@ def id_scores(model: dict[str, np.ndarray], ids: np.ndarray, begins: np.ndarray,
 def _fitted(ranks: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SubwordReader(ranks)
-        found = [windows(*reader.read(split(part.column("text")))[:2]) for batch in batches for part in slices(batch)]
+        found = [windows(*reader.read(split(part.column("text")))) for batch in batches for part in slices(batch)]
         if found:
             model = fit(*(np.concatenate(x) for x in zip(*found, strict=True)))
             yield _as_row(1, model)
@@ -218,7 +222,7 @@ def _refined(ranks: bytes, model: dict[str, np.ndarray]):
         reader, learner, random, seen = SubwordReader(ranks), Learner(model), np.random.default_rng(41), 0
         for batch in batches:
             for part in slices(batch):
-                read, target = windows(*reader.read(split(part.column("text")))[:2])
+                read, target = windows(*reader.read(split(part.column("text"))))
                 order = random.permutation(len(read))
                 for i in range(0, len(read), BATCH):
                     learner.step(read[order[i : i + BATCH]], target[order[i : i + BATCH]], RATE)
@@ -255,11 +259,6 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(times)], ["word", "n"])
 
 
-def mixed(attention: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """log10 of the weighted mean of two chances, given as natural and as decimal logarithm."""
-    return np.logaddexp(attention + np.log(ATTENTION), frequency * np.log(10) + np.log(1 - ATTENTION)) / np.log(10)
-
-
 def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score."""
     taught = docs.where(learn)
@@ -283,12 +282,8 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                 known = common_words[at] == hashes if len(common_words) else np.zeros(len(hashes), bool)
                 count = np.where(known, common_counts[at], 0) if len(common_words) else np.zeros(len(hashes))
                 base = np.bincount(text[known], log(count[known]), minlength=part.num_rows) + log(ends)
-                ids, begins, own = reader.read(read)
-                summed = np.concatenate([[0], np.cumsum(id_scores(model, ids, begins))])
-                after = np.cumsum(own) + text  # one end for each text before
-                attention = summed[after] - summed[after - own]
-                word = mixed(attention[known], log(count[known]))
-                end = mixed(summed[begins[1:]] - summed[begins[1:] - 1], log(ends))
+                ids, begins = reader.read(read)
+                score = np.add.reduceat(id_scores(model, ids, begins), begins[:-1]) / np.log(10)
                 rare = np.cumsum([0, *np.bincount(text[~known], minlength=part.num_rows)])
                 columns = {
                     "doc_id": part.column("doc_id"),
@@ -296,22 +291,20 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
                     "n_tokens": pa.array(size + 1),
                     "n_known": pa.array(np.bincount(text[known], minlength=part.num_rows) + int(ends > 0)),
                     "base_score": pa.array(base),
-                    "score": pa.array(np.bincount(text[known], word, minlength=part.num_rows) + end),
+                    "score": pa.array(score),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known])),
-                    "attention": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(attention[~known])),
                 }
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    schema = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, rare array<long>, attention array<double>"
+    schema = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     scored = store(texts(docs).mapInArrow(rows, schema), "scored")
     key = ["doc_id", "text_hash"]
-    tail = scored.dropDuplicates(key).select(*key, F.inline(F.arrays_zip("rare", "attention"))).withColumnRenamed("rare", "word")
+    tail = scored.dropDuplicates(key).select(*key, F.explode("rare").alias("word"))
     tail = tail.join(counts, "word", "left")
     chance = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
     tail = tail.groupBy(*key).agg(
         F.count("n").alias("more"),
         F.sum(F.log10(chance)).alias("rest"),
-        F.sum(F.log10(ATTENTION * F.exp("attention") + (1 - ATTENTION) * chance)).alias("mixture"),
     )
     return scored.join(tail, key, "left").select(
         "doc_id",
@@ -319,5 +312,5 @@ def scores(docs: DataFrame, learn: Column, ranks: bytes) -> DataFrame:
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("mixture", F.lit(0.0))).alias("score"),
+        "score",
     )

@@ -233,6 +233,27 @@ def test_windows_score_every_id_once_and_look_only_back():
         np.testing.assert_array_equal(v, model[k])
 
 
+def test_chances_of_all_next_ids_add_up_to_one():
+    random = np.random.default_rng(6)
+    model = language_model.start(random)
+    before = random.integers(language_model.SUBWORDS, size=40)
+    every = np.arange(language_model.SUBWORDS + 1)
+    for seen in (0, 5, 40):
+        ids = np.column_stack([np.tile(before[:seen], (len(every), 1)), every]).ravel()
+        found = language_model.id_scores(model, ids, np.arange(len(every) + 1) * (seen + 1))
+        assert abs(np.exp(found.reshape(-1, seen + 1)[:, -1]).sum() - 1) < 1e-4
+
+
+def test_words_never_seen_do_not_share_one_chance(spark):
+    """Texts of one made-up word each, none of them in training: together they have one chance at most."""
+    random_words = random.Random(4)
+    new = {1000 + i: "".join(random_words.choices("bcdfgklmnprst", k=3)) + str(i) for i in range(3000)}
+    known = [(i, "river stone river") for i in range(20)]
+    df = spark.createDataFrame([*known, *new.items()], "doc_id long, text string")
+    found = language_model.scores(df, F.col("doc_id") < 1000, jobs.tokenizer_ranks(spark)).where("doc_id >= 1000").toPandas()
+    assert len(found) == 3000 and (10**found.score).sum() < 1 and (10**found.base_score).sum() > 1
+
+
 def test_language_model_against_counted_words(spark, docs, texts):
     """Made-up rounds of the same words in the same order are there for the model to learn."""
     ring = sentence(random.Random(8), 12).split()
