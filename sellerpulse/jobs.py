@@ -21,6 +21,7 @@ from sellerpulse.operators import (
     features,
     reports,
     rollup,
+    routes,
     sales,
     service,
     splits,
@@ -151,6 +152,14 @@ def seller_service_features(spark: SparkSession, lake: str) -> DataFrame:
     return service.seller_service_features(orders, items, lake_io.read_buyers(spark, lake), START, END)
 
 
+def delivery_by_route(spark: SparkSession, lake: str) -> DataFrame:
+    """How fast, late and costly deliveries are between each two states."""
+    orders, items = lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake)
+    return routes.delivery_by_route(
+        routes.delivered_trips(orders, items, lake_io.read_sellers(spark, lake), lake_io.read_buyers(spark, lake))
+    )
+
+
 def seller_cohort_retention(spark: SparkSession, lake: str) -> DataFrame:
     """The share of each month's new sellers that still sells in every later month."""
     return cohorts.seller_cohort_retention(lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake))
@@ -371,6 +380,13 @@ def forecast_churn(spark: SparkSession, lake: str) -> DataFrame:
     return forecasting.forecast_churn(spark, orders, items, folder, START)
 
 
+def explain_churn_scores(spark: SparkSession, lake: str) -> DataFrame:
+    """What each feature adds to the churn score of each of today's sellers."""
+    orders, items = lake_io.read_orders(spark, lake), lake_io.read_items(spark, lake)
+    fitted = forecasting.train_forecast(orders, items, new_run_folder(spark, "explain_churn") + "/tree", START)
+    return forecasting.explain_churn(fitted, forecasting.newest_snapshot(orders, items, START))
+
+
 def tune_churn_tree(spark: SparkSession, lake: str) -> DataFrame:
     """Compare depth limits by cross-validation over sellers; also stores the chosen tree and its check."""
     work = new_run_folder(spark, "tune_churn_tree")

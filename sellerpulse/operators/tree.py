@@ -168,6 +168,18 @@ class ChurnTree:
         shares = nodes.select("path", F.col("prediction").alias("churn_share"))
         return leaves.withColumn("path", path).join(shares, "path").select("leaf", "max_depth", "churn_share")
 
+    def contributions(self) -> DataFrame:
+        """(leaf, moved_by, contribution): how far splits on each feature move the churn share on the way to a leaf."""
+        nodes = self.nodes()
+        steps = nodes.where("leaf IS NOT NULL AND path != ''").select("leaf", F.expr("explode(sequence(1, length(path)))").alias("depth"), F.col("path").alias("way"))
+        steps = steps.select("leaf", F.expr("left(way, depth)").alias("path"), F.expr("left(way, depth - 1)").alias("parent"))
+        after = nodes.select("path", F.col("prediction").alias("after"))
+        index = F.col("split.featureIndex") % len(self.features)
+        before = nodes.select(F.col("path").alias("parent"), F.col("prediction").alias("before"), index.alias("index"))
+        feature = F.element_at(F.lit(self.features), F.col("index") + 1)
+        moved = steps.join(after, "path").join(before, "parent").withColumn("moved_by", feature)
+        return moved.groupBy("leaf", "moved_by").agg(F.sum(F.col("after") - F.col("before")).alias("contribution"))
+
 
 def best_split(values: np.ndarray, rows: np.ndarray, churned: np.ndarray) -> tuple[float, int, float | None]:
     """(gain, feature, threshold) of the split that lowers impurity most; no gain if none does.

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from helpers import rows, ts
 from sellerpulse import jobs
 from sellerpulse.functions import calendar
-from sellerpulse.operators import cleaning, cohorts, service
+from sellerpulse.operators import cleaning, cohorts, routes, service
 from sellerpulse.sources import schemas
 
 CHECKED = {
     "seller_service_features": service.SELLER_SERVICE_FEATURES_SQL,
     "seller_cohort_retention": cohorts.SELLER_COHORT_RETENTION_SQL,
     "snapshot_calendar": calendar.REACHED_SNAPSHOTS_SQL,
+    "delivery_by_route": routes.DELIVERY_BY_ROUTE_SQL,
     "clean_sales": cleaning.CLEAN_SALES_SQL,
     "clean_sellers": cleaning.CLEAN_SELLERS_SQL,
 }

@@ -55,6 +55,27 @@ def test_sales_after_the_window_change_no_score(spark, sales, stored):
     assert all(0 <= r.churn_score <= 1 and r.predicted == int(r.churn_score > 0.5) for r in found)
 
 
+def test_contributions_add_up_to_the_score(spark, sales, stored):
+    fitted = tree.ChurnTree.load(spark, stored)
+    found = forecasting.explain_churn(fitted, forecasting.newest_snapshot(*sales)).toPandas()
+    scores = forecasting.forecast_churn(spark, *sales, stored).toPandas()
+    assert len(found) == len(schemas.FEATURES) * len(scores)
+    # Walk each seller down the tree, one split at a time.
+    nodes = {n.path: n for n in fitted.nodes().collect()}
+    for seller, own in found.groupby("seller_id", dropna=False):
+        values = dict(zip(own.feature, own.value))
+        inputs = [0.0 if v != v else v for v in (values[f] for f in fitted.features)]
+        inputs += [float(values[f] != values[f]) for f in fitted.features]
+        path, moves = "", Counter()
+        while nodes[path].leaf is None:
+            index, (threshold,), _ = nodes[path].split
+            lower = path + ("L" if inputs[index] <= threshold else "R")
+            moves[fitted.features[index % len(fitted.features)]] += nodes[lower].prediction - nodes[path].prediction
+            path = lower
+        assert all(abs(c - moves[f]) < 1e-9 for f, c in zip(own.feature, own.contribution))
+        assert abs(own.base_score.iloc[0] + own.contribution.sum() - own.churn_score.iloc[0]) < 1e-9
+
+
 def test_nothing_to_learn_from_is_an_error(sales, scratch):
     orders, items = sales
     early = orders.where(F.col("order_approved_at") < F.lit(dt.datetime(2021, 10, 1)))
