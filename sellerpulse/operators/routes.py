@@ -37,9 +37,10 @@ def delivered_trips(
 
     origin = cleaning.clean_sellers(sellers).select("seller_id", F.col("seller_state").alias("from_state"))
     home = buyers.groupBy("customer_id").agg(F.max("customer_state").alias("state"))
-    target = home.withColumn("state", cleaning.decomposed("state")).select(
-        "customer_id", F.upper(cleaning.plain_text(F.col("state"))).alias("to_state")
-    )
+    # Each spelling is brought to its plain form once, not for every buyer.
+    spelled = home.select("state").distinct().withColumn("plain", cleaning.decomposed("state"))
+    spelled = spelled.select("state", F.upper(cleaning.plain_text(F.col("plain"))).alias("to_state"))
+    target = home.join(spelled, "state", "left").select("customer_id", "to_state")
     trips = sold.join(sent, "order_id").join(origin, "seller_id", "left").join(target, "customer_id", "left")
     return trips.groupBy("order_id", *ROUTE).agg(
         F.max("late").alias("late"), F.max("travel").alias("travel"), F.sum("freight").alias("freight")
