@@ -8,7 +8,8 @@ characters anew, and a bit field keeps the positions that led nowhere. Each is t
 the cost grows with the length of the text.
 
 Texts are cut first wherever no piece of the vocabulary joins the bytes on either side, mostly
-between words, and a task encodes a unit it has met before only once. Null texts count as
+between words, and each unit of a slice of texts is encoded once. Short units are taken through
+these steps together, in NumPy (`short_units`). Null texts count as
 empty and give the begin and end ids alone. Texts of any length are encoded whole. Characters
 that the vocabulary lacks are written as the ids of their bytes.
 """
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import codecs
 import functools
-from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from sellerpulse.llm.short_units import ShortUnits, own_merges
 from sellerpulse.llm.tables import texts
-from sellerpulse.llm.units import Encoder, gathered
-from sellerpulse.llm.words import runs, slices
+from sellerpulse.llm.units import gathered, units
+from sellerpulse.llm.words import raw, runs, slices
 
 #: The character that stands for a space in the vocabulary.
 SPACE = "▁"
 #: Bytes of text encoded and ids decoded at a time; a longer text is handled alone.
-SLICE_BYTES, DECODED_IDS = 1 << 21, 1 << 19
-#: Pairs of neighbours that a task remembers.
+SLICE_BYTES, DECODED_IDS = 1 << 22, 1 << 19
+#: Pairs of neighbours that a task remembers from long units.
 REMEMBERED = 500_000
+#: Bytes of a unit that is encoded together with others, at most.
+SHORT = 64
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -74,6 +77,11 @@ class Vocabulary:
         self.fitting: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str] = {}
 
+    @functools.cached_property
+    def short(self) -> ShortUnits:
+        """For encoding alone, so built when first needed."""
+        return ShortUnits(self.scores)
+
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Where texts may be cut: before characters that no piece joins to the one in front."""
         cut = np.ones(len(data), bool)
@@ -82,13 +90,7 @@ class Vocabulary:
 
     def merged(self, text: str) -> list[str]:
         """BPE by its definition: merge the best pair, the first of equals, until none is a piece."""
-        parts = list(text)
-        while True:
-            pairs = [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            at = -max(pairs)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return own_merges(text, self.scores)[1]
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether BPE leaves the two neighbours as they are; `before` is empty at the start of a unit."""
@@ -134,13 +136,32 @@ class Vocabulary:
                 longest = self.automaton.iter_long(unit, at)
         return taken
 
-    def encode(self, unit: str) -> bytes:
-        """The ids of a unit, 32 bits each; a character without a piece gives those of its bytes."""
+    def encode(self, unit: str) -> list[int]:
+        """The ids of a unit; a character without a piece gives those of its bytes."""
         found = []
         for piece in self.pieces(unit):
             own = self.ids.get(piece)
             found += [own] if own is not None else [self.byte_ids[b] for b in piece.encode()]
-        return array("i", found).tobytes()
+        return found
+
+    def encode_all(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units of a column, and where those of each begin; long and odd ones go one by one."""
+        pieces, begins, left_out = self.short.pieces(*raw(distinct), SHORT)
+        ids = np.fromiter(self.ids.values(), np.int32, len(self.ids))[pieces]
+        alone = [np.array(self.encode(distinct[k].as_py()), np.int32) for k in left_out.tolist()]
+        sizes = np.diff(begins)
+        if alone:
+            ids = np.insert(ids, np.repeat(begins[left_out], [len(x) for x in alone]), np.concatenate(alone))
+            sizes[left_out] = [len(x) for x in alone]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
+
+    def encode_texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a column, and where those of each text begin."""
+        found, first = units(column, self.cuts)
+        ids, begins = self.encode_all(found.dictionary)
+        code = found.indices.to_numpy()
+        taken, ends = gathered(begins[code], np.diff(begins)[code])
+        return ids[taken], ends[first]
 
 
 @functools.lru_cache(maxsize=2)
@@ -152,10 +173,9 @@ def vocabulary(model: bytes) -> Vocabulary:
 def _encoded(model: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(model)
-        encoder = Encoder(words.cuts, lambda units: [words.encode(u) for u in units])
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                found, begins = encoder.ids(part.column("text"))
+                found, begins = words.encode_texts(part.column("text"))
                 # Two more ids for each text: one before its own and one after.
                 offsets = begins + 2 * np.arange(len(begins))
                 ids, inner = np.empty(offsets[-1], np.int32), np.ones(offsets[-1], bool)
