@@ -67,6 +67,15 @@ SCHEMAS = {
     "feature_importances": "feature:string,importance:double",
     "confusion_matrix": "actual:int,predicted:int,count:bigint",
     "diagnose_tree": "actual:int,predicted:int,count:bigint",
+    "clean_sales": "order_id:bigint,order_item_id:int,seller_id:bigint,product_id:bigint,price:decimal(18,2),freight_value:decimal(18,2),order_status:string,order_approved_at:timestamp_ntz,problem:string",
+    "clean_sellers": "seller_id:bigint,seller_zip_code_prefix:int,seller_city:string,seller_state:string,conflicts:int,register_rows:bigint",
+    "snapshot_calendar": "snapshot_month:string,observation_start:timestamp_ntz,observation_end:timestamp_ntz,outcome_end:timestamp_ntz,closed:boolean",
+    "seller_cohort_retention": "cohort_month:string,months_since:int,cohort_sellers:bigint,active_sellers:bigint,retention:double",
+    "seller_service_features": "snapshot_month:string,seller_id:bigint,orders:bigint,late_orders:bigint,avg_delivery_days:double,freight:double,buyers:bigint,repeat_buyers:bigint",
+    "delivery_by_route": "from_state:string,to_state:string,orders:bigint,late_orders:bigint,median_days:double,p90_days:double,freight:double",
+    "forecast_churn": "snapshot_month:string,seller_id:bigint,churn_score:double,predicted:int",
+    "tune_churn_tree": "max_depth:int,rows:bigint,correct:bigint,accuracy:double,chosen:boolean",
+    "explain_churn_scores": "snapshot_month:string,seller_id:bigint,feature:string,value:double,base_score:double,contribution:double,churn_score:double",
 }
 
 
