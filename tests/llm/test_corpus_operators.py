@@ -233,6 +233,21 @@ def test_windows_score_every_id_once_and_look_only_back():
         np.testing.assert_array_equal(v, model[k])
 
 
+def test_slopes_tell_how_the_score_changes():
+    random = np.random.default_rng(7)
+    begins = np.array([0, 1, 40, 200])
+    ids = random.integers(language_model.SUBWORDS, size=begins[-1])
+    ids[begins[1:] - 1] = language_model.SUBWORDS
+    read, target = language_model.windows(ids, begins)
+    model = language_model.start(random)
+    loss = lambda m: -language_model.forward(m, read, target)[0].sum() / len(ids)
+    for name, slope in language_model.slopes(model, read, target).items():
+        size = np.sqrt((slope.astype(float) ** 2).sum())
+        step = (0.01 / size * slope).astype(np.float32)
+        change = loss(model | {name: model[name] + step}) - loss(model | {name: model[name] - step})
+        np.testing.assert_allclose(change, 0.02 * size, rtol=0.02)
+
+
 def test_chances_of_all_next_ids_add_up_to_one():
     random = np.random.default_rng(6)
     model = language_model.start(random)
