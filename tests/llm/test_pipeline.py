@@ -3,12 +3,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sellerpulse.llm import byte_bpe, jobs, quality
+from sellerpulse.llm import byte_bpe, jobs, quality, tables
 
 #: Documents of each kind: with far fewer, the share of good texts is estimated too roughly.
 GOOD, JUNK = 600, 240
@@ -84,3 +85,41 @@ def test_byte_tokens_equal_tiktoken(spark):
     df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.ids for r in byte_bpe.encode(df, ranks).collect()}
     assert found == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
+
+
+def test_a_waiting_worker_gives_its_memory_back(spark):
+    """Tasks that fill 200 MB with small arrays, keep the last one and then end."""
+
+    def rows(batches):
+        for batch in batches:
+            held = [pa.array([bytes(2000)]) for _ in range(100_000)]
+            kept.append(held[-1])
+            del held
+            yield batch
+
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def measured(batches):
+        before = resident()
+        list(tables.frugal(rows)(batches))
+        yield pa.RecordBatch.from_arrays([pa.array([resident() - before])], ["mb"])
+
+    kept = []
+    assert spark.range(1).coalesce(1).mapInArrow(measured, "mb double").first().mb < 60
+
+
+def test_decoding_holds_no_text(spark, folder):
+    """What goes through decoding beside the ids has the same size for every text."""
+    held = []
+    decode = byte_bpe.decode
+
+    def watched(tokens, ranks):
+        held.append(tokens.drop("doc_id", "ids"))
+        return decode(tokens, ranks)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "decode", watched)
+        corpus_pipeline.encode_tokens(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {len(value) for row in held[0].collect() for value in row} == {64}
